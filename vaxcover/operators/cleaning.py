@@ -124,11 +124,17 @@ def dose_description_map(doses: DataFrame) -> DataFrame:
 
 @dataclass
 class CleaningLookups:
-    """Small lookups used to clean dose rows, each counted before being broadcast."""
+    """Small lookups used to clean dose rows, each counted before being broadcast.
+
+    ``vaccines`` and ``labels`` map the distinct raw spellings of a batch; when they are
+    None (streams, where a batch's distinct values are not known up front) vaccine
+    names and dose labels are folded row by row against ``schedule`` instead.
+    """
 
     codes: DataFrame
-    vaccines: DataFrame
-    labels: DataFrame
+    vaccines: DataFrame | None = None
+    labels: DataFrame | None = None
+    schedule: DataFrame | None = None
 
     @classmethod
     def build(cls, doses: DataFrame, municipalities: DataFrame, schedule: DataFrame) -> "CleaningLookups":
@@ -138,17 +144,41 @@ class CleaningLookups:
             labels=small_lookup(dose_description_map(doses)),
         )
 
+    @classmethod
+    def rowwise(cls, municipalities: DataFrame, schedule: DataFrame) -> "CleaningLookups":
+        return cls(codes=small_lookup(municipality_code_lookup(municipalities)), schedule=schedule)
+
+
+def _resolve_vaccines(df: DataFrame, lookups: CleaningLookups) -> DataFrame:
+    if lookups.vaccines is not None:
+        vac = lookups.vaccines.select(
+            F.col("vaccine_code").alias("_vc"), F.col("vaccine_name").alias("_vn"), F.col("resolved").alias("_resolved")
+        )
+        cond = df["vaccine_code"].eqNullSafe(vac["_vc"]) & df["vaccine_name"].eqNullSafe(vac["_vn"])
+        return df.join(vac, cond, "left").drop("_vc", "_vn")
+    sched = lookups.schedule
+    by_code = broadcast_if_small(sched.select(F.col("vaccine_code").alias("_by_code")).distinct())
+    by_name = broadcast_if_small(
+        sched.select(fold_text("vaccine_name").alias("_folded"), F.col("vaccine_code").alias("_c"))
+        .groupBy("_folded").agg(F.min("_c").alias("_by_name"))
+    )
+    keyed = df.withColumn("_up", F.upper(trim_ws("vaccine_code"))).withColumn("_folded", fold_text("vaccine_name"))
+    joined = keyed.join(by_code, keyed["_up"] == by_code["_by_code"], "left").join(by_name, "_folded", "left")
+    return joined.withColumn("_resolved", F.coalesce("_by_code", "_by_name")).drop("_up", "_folded", "_by_code", "_by_name")
+
+
+def _resolve_labels(df: DataFrame, lookups: CleaningLookups) -> DataFrame:
+    if lookups.labels is not None:
+        lab = lookups.labels.select(F.col("dose_description").alias("_dd"), F.col("dose_number").alias("_dose_number"))
+        return df.join(lab, df["dose_description"].eqNullSafe(lab["_dd"]), "left").drop("_dd")
+    return df.withColumn("_dose_number", dose_number_from_folded(fold_text("dose_description")))
+
 
 def clean_rows(rows: DataFrame, lookups: CleaningLookups) -> DataFrame:
     """Add the trusted columns to raw dose rows (row-wise; joins only small lookups)."""
     df = standardize_code(rows, "facility_municipality_code", lookups.codes, "municipality_code", "_fac_reason")
     df = standardize_code(df, "patient_municipality_code", lookups.codes, "residence_code", "_res_reason")
-    vac = lookups.vaccines.select(
-        F.col("vaccine_code").alias("_vc"), F.col("vaccine_name").alias("_vn"), F.col("resolved").alias("_resolved")
-    )
-    df = df.join(vac, df["vaccine_code"].eqNullSafe(vac["_vc"]) & df["vaccine_name"].eqNullSafe(vac["_vn"]), "left")
-    lab = lookups.labels.select(F.col("dose_description").alias("_dd"), F.col("dose_number").alias("_dose_number"))
-    df = df.join(lab, df["dose_description"].eqNullSafe(lab["_dd"]), "left")
+    df = _resolve_labels(_resolve_vaccines(df, lookups), lookups)
     fac = trim_ws("facility_municipality_code")
     dose_date = parse_dose_date("application_date")
     reason = (
@@ -167,7 +197,7 @@ def clean_rows(rows: DataFrame, lookups: CleaningLookups) -> DataFrame:
         .withColumn("raw_vaccine_code", F.col("vaccine_code"))
         .withColumn("vaccine_code", F.col("_resolved"))
         .withColumn("dose_number", F.col("_dose_number"))
-        .drop("_fac_reason", "_res_reason", "_vc", "_vn", "_resolved", "_dd", "_dose_number")
+        .drop("_fac_reason", "_res_reason", "_resolved", "_dose_number")
     )
 
 
