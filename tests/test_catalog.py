@@ -134,6 +134,6 @@ def test_source_requests(spark):
     rows = catalog.source_requests(cat, "https://x.example").collect()
     assert len(rows) == 1
     r = rows[0]
-    assert r.catalog_url == "https://x.example/api/3/action/package_show?id=doses+pni+2024"
+    assert r.catalog_url == "https://x.example/api/3/action/package_show?id=doses%20pni%202024"
     assert r.page_url == "https://x.example/dataset/doses pni 2024"
     assert r.population_url.endswith("/t/6579/n6/all/v/9324/p/2024")

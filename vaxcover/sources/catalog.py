@@ -32,7 +32,9 @@ def source_requests(catalog_responses: DataFrame, portal: str = DEFAULT_PORTAL)
     pairs = catalog_responses.select("dataset_slug", "ano").distinct()
     return pairs.select(
         "dataset_slug", "ano",
-        F.concat(F.lit(f"{portal}/api/3/action/package_show?id="), F.url_encode("dataset_slug")).alias("catalog_url"),
+        F.concat(
+            F.lit(f"{portal}/api/3/action/package_show?id="), F.replace(F.url_encode("dataset_slug"), F.lit("+"), F.lit("%20"))
+        ).alias("catalog_url"),
         F.concat(F.lit(f"{portal}/dataset/"), F.col("dataset_slug")).alias("page_url"),
         F.concat(F.lit(f"{portal}{POPULATION_PATH}"), F.col("ano").cast("string")).alias("population_url"),
     )
