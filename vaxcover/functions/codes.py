@@ -13,6 +13,14 @@ def code_candidate(raw: Column | str) -> Column:
     return F.regexp_replace(trim_ws(raw), r"\.0$", "")
 
 
+def broadcast_code_lookup(municipalities: DataFrame) -> DataFrame:
+    """The code lookup, broadcast when the municipality count bounds it small (two keys at
+    most per municipality)."""
+    from vaxcover.runtime import broadcast_bounded_by
+
+    return broadcast_bounded_by(municipality_code_lookup(municipalities), municipalities, factor=2)
+
+
 def municipality_code_lookup(municipalities: DataFrame) -> DataFrame:
     """(key, code) pairs: every seven-digit code, and each six-digit prefix held by one code only."""
     codes = municipalities.select(F.col("municipality_code").alias("code")).where(F.col("code").rlike("^[0-9]{7}$"))

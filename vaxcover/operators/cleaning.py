@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxcover.functions.codes import (
+    broadcast_code_lookup,
     dose_number_from_folded,
     municipality_code_lookup,
     parse_age,
@@ -25,7 +26,7 @@ from vaxcover.functions.codes import (
     standardize_code,
 )
 from vaxcover.functions.text import fold_text, null_if_missing, trim_ws
-from vaxcover.runtime import broadcast_if_small, small_lookup
+from vaxcover.runtime import broadcast_bounded_by, broadcast_if_small_known, materialized
 
 # Columns of the raw dose table, in table order.
 DOSE_COLUMNS = [
@@ -102,18 +103,31 @@ def handle_missing(doses: DataFrame) -> DataFrame:
 # --- lookups -----------------------------------------------------------------------------
 
 
+def _schedule_lookups(schedule: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Schedule codes, and schedule names folded; both bounded by the schedule's size."""
+    by_code = schedule.select(F.col("vaccine_code").alias("_by_code")).distinct()
+    by_name = (
+        schedule.select(fold_text("vaccine_name").alias("_folded"), F.col("vaccine_code").alias("_c"))
+        .groupBy("_folded").agg(F.min("_c").alias("_by_name"))
+    )
+    return broadcast_bounded_by(by_code, schedule), broadcast_bounded_by(by_name, schedule)
+
+
+def _resolve_pairs(pairs: DataFrame, schedule: DataFrame, folded: str | None = None) -> DataFrame:
+    """Add ``_resolved``: the trimmed upper-case code when scheduled, else the schedule
+    vaccine whose folded name equals the folded raw name (``folded`` names a column that
+    already holds it)."""
+    by_code, by_name = _schedule_lookups(schedule)
+    keyed = pairs.withColumn("_up", F.upper(trim_ws("vaccine_code")))
+    keyed = keyed.withColumn("_folded", F.col(folded) if folded else fold_text("vaccine_name"))
+    joined = keyed.join(by_code, keyed["_up"] == by_code["_by_code"], "left").join(by_name, "_folded", "left")
+    return joined.withColumn("_resolved", F.coalesce("_by_code", "_by_name")).drop("_up", "_folded", "_by_code", "_by_name")
+
+
 def vaccine_name_map(doses: DataFrame, schedule: DataFrame) -> DataFrame:
     """Each distinct raw (vaccine_code, vaccine_name) pair and the schedule vaccine it names."""
     pairs = doses.select("vaccine_code", "vaccine_name").distinct()
-    by_code = broadcast_if_small(schedule.select(F.col("vaccine_code").alias("_by_code")).distinct())
-    by_name = broadcast_if_small(
-        schedule.select(fold_text("vaccine_name").alias("_folded"), F.col("vaccine_code").alias("_code"))
-        .groupBy("_folded")
-        .agg(F.min("_code").alias("_by_name"))
-    )
-    keyed = pairs.withColumn("_up", F.upper(trim_ws("vaccine_code"))).withColumn("_folded", fold_text("vaccine_name"))
-    joined = keyed.join(by_code, keyed["_up"] == by_code["_by_code"], "left").join(by_name, "_folded", "left")
-    return joined.select("vaccine_code", "vaccine_name", F.coalesce("_by_code", "_by_name").alias("resolved"))
+    return _resolve_pairs(pairs, schedule).select("vaccine_code", "vaccine_name", F.col("_resolved").alias("resolved"))
 
 
 def dose_description_map(doses: DataFrame) -> DataFrame:
@@ -122,6 +136,28 @@ def dose_description_map(doses: DataFrame) -> DataFrame:
     return labels.select("dose_description", dose_number_from_folded(fold_text("dose_description")).alias("dose_number"))
 
 
+def spelling_lookups(doses: DataFrame, schedule: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Vaccine and dose-label maps of all distinct raw spellings, found in one pass over the
+    doses and materialised once; Python folds only these distinct values, in one batch."""
+    kinds = doses.select(
+        F.explode(F.array(
+            F.struct(F.lit("v").alias("kind"), "vaccine_code", "vaccine_name", F.col("vaccine_name").alias("text")),
+            F.struct(F.lit("d").alias("kind"), F.lit(None).cast("string").alias("vaccine_code"),
+                     F.lit(None).cast("string").alias("vaccine_name"), F.col("dose_description").alias("text")),
+        )).alias("s")
+    ).select("s.*").distinct()
+    folded = kinds.withColumn("folded", fold_text("text"))
+    resolved = _resolve_pairs(folded, schedule, folded="folded").withColumn(
+        "value", F.when(F.col("kind") == "v", F.col("_resolved")).otherwise(dose_number_from_folded(F.col("folded")))
+    )
+    both, rows = materialized(resolved.select("kind", "vaccine_code", "vaccine_name", "text", "value"))
+    vaccines = both.where(F.col("kind") == "v").select("vaccine_code", "vaccine_name", F.col("value").alias("resolved"))
+    labels = both.where(F.col("kind") == "d").select(
+        F.col("text").alias("dose_description"), F.col("value").alias("dose_number")
+    )
+    return broadcast_if_small_known(vaccines, rows), broadcast_if_small_known(labels, rows)
+
+
 @dataclass
 class CleaningLookups:
     """Small lookups used to clean dose rows, each counted before being broadcast.
@@ -138,15 +174,12 @@ class CleaningLookups:
 
     @classmethod
     def build(cls, doses: DataFrame, municipalities: DataFrame, schedule: DataFrame) -> "CleaningLookups":
-        return cls(
-            codes=small_lookup(municipality_code_lookup(municipalities)),
-            vaccines=small_lookup(vaccine_name_map(doses, schedule)),
-            labels=small_lookup(dose_description_map(doses)),
-        )
+        vaccines, labels = spelling_lookups(doses, schedule)
+        return cls(codes=broadcast_code_lookup(municipalities), vaccines=vaccines, labels=labels)
 
     @classmethod
     def rowwise(cls, municipalities: DataFrame, schedule: DataFrame) -> "CleaningLookups":
-        return cls(codes=small_lookup(municipality_code_lookup(municipalities)), schedule=schedule)
+        return cls(codes=broadcast_code_lookup(municipalities), schedule=schedule)
 
 
 def _resolve_vaccines(df: DataFrame, lookups: CleaningLookups) -> DataFrame:
@@ -156,15 +189,7 @@ def _resolve_vaccines(df: DataFrame, lookups: CleaningLookups) -> DataFrame:
         )
         cond = df["vaccine_code"].eqNullSafe(vac["_vc"]) & df["vaccine_name"].eqNullSafe(vac["_vn"])
         return df.join(vac, cond, "left").drop("_vc", "_vn")
-    sched = lookups.schedule
-    by_code = broadcast_if_small(sched.select(F.col("vaccine_code").alias("_by_code")).distinct())
-    by_name = broadcast_if_small(
-        sched.select(fold_text("vaccine_name").alias("_folded"), F.col("vaccine_code").alias("_c"))
-        .groupBy("_folded").agg(F.min("_c").alias("_by_name"))
-    )
-    keyed = df.withColumn("_up", F.upper(trim_ws("vaccine_code"))).withColumn("_folded", fold_text("vaccine_name"))
-    joined = keyed.join(by_code, keyed["_up"] == by_code["_by_code"], "left").join(by_name, "_folded", "left")
-    return joined.withColumn("_resolved", F.coalesce("_by_code", "_by_name")).drop("_up", "_folded", "_by_code", "_by_name")
+    return _resolve_pairs(df, lookups.schedule)
 
 
 def _resolve_labels(df: DataFrame, lookups: CleaningLookups) -> DataFrame:
@@ -238,8 +263,9 @@ def standardize_municipality_code(doses: DataFrame, municipalities: DataFrame) -
         .unionByName(doses.select(F.col("patient_municipality_code").alias("raw")))
         .distinct()
     )
-    lookup = broadcast_if_small(municipality_code_lookup(municipalities))
-    return standardize_code(raw, "raw", lookup, "code", "reason").select("raw", "code", "reason")
+    return standardize_code(raw, "raw", broadcast_code_lookup(municipalities), "code", "reason").select(
+        "raw", "code", "reason"
+    )
 
 
 def standardize_vaccine_names(doses: DataFrame, schedule: DataFrame) -> DataFrame:

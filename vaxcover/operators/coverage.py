@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxcover.operators.dimensions import SOCIO_FEATURES, socioeconomic_as_of, with_age_band
-from vaxcover.runtime import broadcast_if_small
+from vaxcover.runtime import broadcast_bounded_by, broadcast_if_small
 
 FIRST_YEAR = 2020
 LAST_YEAR = 2025
@@ -95,7 +95,7 @@ def join_demographics(banded: DataFrame, pop_band: DataFrame, schedule: DataFram
     """Every band × vaccine cell of the years with its doses, place and socioeconomic context."""
     cells = band_vaccine_cells(pop_band, schedule, first_year, last_year)
     counts = doses_per_cell(banded).drop("dose_age_max")
-    places = broadcast_if_small(municipalities.select("municipality_code", "name", "uf", "region"))
+    places = broadcast_bounded_by(municipalities.select("municipality_code", "name", "uf", "region"), municipalities)
     socio = socioeconomic_as_of(socio_wide, first_year, last_year).select("municipality_code", "ano", "income", "hdi")
     out = (
         cells.join(counts, CELL_KEY, "left")
@@ -190,7 +190,7 @@ def orphan_doses(banded: DataFrame, pop_band: DataFrame) -> DataFrame:
 
 def coverage_rollup(target_cov: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Target coverage summed from municipality to state, region and country."""
-    places = broadcast_if_small(municipalities.select("municipality_code", "uf", "region"))
+    places = broadcast_bounded_by(municipalities.select("municipality_code", "uf", "region"), municipalities)
     df = target_cov.join(places, "municipality_code")
     sets = [
         ["region", "uf", "municipality_code"],
@@ -251,7 +251,7 @@ def coverage_year_change(target_cov: DataFrame, from_year: int = FIRST_YEAR + 1)
 
 def uf_low_coverage_counts(target_cov: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Per state, year and vaccine: municipalities missing the goal and their share."""
-    places = broadcast_if_small(municipalities.select("municipality_code", "uf"))
+    places = broadcast_bounded_by(municipalities.select("municipality_code", "uf"), municipalities)
     agg = (
         target_cov.where(F.col("coverage").isNotNull()).join(places, "municipality_code")
         .groupBy("uf", "ano", "vaccine_code")
@@ -324,7 +324,7 @@ def low_coverage_report(fact: DataFrame, municipalities: DataFrame, schedule: Da
     goal = F.lit(target) if target is not None else schedule.where(F.col("vaccine_code") == vaccine_code).select(
         F.max("coverage_goal")
     ).scalar()
-    places = broadcast_if_small(municipalities.select("municipality_code", "name", "uf"))
+    places = broadcast_bounded_by(municipalities.select("municipality_code", "name", "uf"), municipalities)
     cells = fact.where((F.col("ano") == ano) & (F.col("vaccine_code") == vaccine_code) & F.col("coverage").isNotNull())
     low = cells.withColumn("_target", goal.cast("double")).where(F.col("coverage") < F.col("_target"))
     w = Window.orderBy("coverage", F.desc("population"), "municipality_code", "age_min")

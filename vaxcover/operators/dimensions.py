@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaxcover.functions.codes import municipality_code_lookup, standardize_code
+from vaxcover.functions.codes import broadcast_code_lookup, standardize_code
 from vaxcover.functions.text import trim_ws
-from vaxcover.runtime import broadcast_if_small
 
 # Socioeconomic indicators and the output column each one fills.
 INDICATOR_COLUMNS = {
@@ -27,8 +26,7 @@ MAX_AGE = 130
 
 
 def _with_clean_code(df: DataFrame, municipalities: DataFrame) -> DataFrame:
-    lookup = broadcast_if_small(municipality_code_lookup(municipalities))
-    out = standardize_code(df, "municipality_code", lookup, "_code", "_reason")
+    out = standardize_code(df, "municipality_code", broadcast_code_lookup(municipalities), "_code", "_reason")
     return out.withColumn("municipality_code", F.col("_code")).drop("_code", "_reason").where(
         F.col("municipality_code").isNotNull()
     )
@@ -85,7 +83,7 @@ def age_band_lookup(age_population: DataFrame) -> DataFrame:
     bands = age_population.select("age_min", "age_max").distinct()
     ages = age_population.sparkSession.range(0, MAX_AGE + 1).select(F.col("id").cast("int").alias("age"))
     inside = (F.col("age") >= F.col("age_min")) & (F.col("age_max").isNull() | (F.col("age") <= F.col("age_max")))
-    pairs = ages.join(F.broadcast(bands), inside, "inner")
+    pairs = bands.join(F.broadcast(ages), inside, "inner")
     return pairs.groupBy("age").agg(F.max(F.struct("age_min", "age_max")).alias("b")).select(
         "age", F.col("b.age_min").alias("age_min"), F.col("b.age_max").alias("age_max")
     )

@@ -63,21 +63,47 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+_ROW_COUNTS: dict[int, tuple[DataFrame, int]] = {}
+
+
+def row_count(df: DataFrame) -> int:
+    """Rows of ``df``, counted once per DataFrame object (dimension tables are counted from
+    Parquet metadata)."""
+    hit = _ROW_COUNTS.get(id(df))
+    if hit is None or hit[0] is not df:
+        hit = (df, df.count())
+        _ROW_COUNTS[id(df)] = hit
+    return hit[1]
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting it; larger inputs keep a shuffle join.
+    """Broadcast ``df`` only after counting it; larger inputs keep a shuffle join."""
+    return broadcast_if_small_known(df, row_count(df), max_rows)
 
-    The count runs once per DataFrame object and is remembered on it.
-    """
-    rows = getattr(df, "_vaxcover_rows", None)
-    if rows is None:
-        rows = df.count()
-        df._vaxcover_rows = rows
+
+def broadcast_bounded_by(df: DataFrame, source: DataFrame, factor: int = 1,
+                         max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``df``, derived from ``source`` with at most ``factor`` rows per source row,
+    when that bound is small; the source's count proves the bound."""
+    return broadcast_if_small_known(df, factor * row_count(source), max_rows)
+
+
+def broadcast_if_small_known(df: DataFrame, rows: int, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``df`` when an already known upper bound of its rows allows it."""
     return F.broadcast(df) if rows <= max_rows else df
 
 
+def materialized(df: DataFrame) -> tuple[DataFrame, int]:
+    """Cache a small derived table and count it in one job. Its lineage is one scan and
+    one aggregate, so a lost executor only recomputes that."""
+    cached = df.cache()
+    return cached, cached.count()
+
+
 def small_lookup(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Materialise a small derived lookup once, then broadcast it if its size allows."""
-    return broadcast_if_small(checkpointed(df), max_rows)
+    cached, rows = materialized(df)
+    return broadcast_if_small_known(cached, rows, max_rows)
 
 
 def ship_with_tasks(module_name: str) -> None:
