@@ -128,3 +128,69 @@ def trusted(dose_rows: pd.DataFrame, municipalities: pd.DataFrame, schedule: pd.
             "sex": sex if sex in ("M", "F", "I") else None, "reject_reason": reason,
         })
     return pd.DataFrame(out)
+
+
+def population_by_band(age_population: pd.DataFrame, municipalities: pd.DataFrame) -> pd.DataFrame:
+    codes = set(municipalities["municipality_code"])
+    rows = []
+    for r in age_population.to_dict("records"):
+        r = {k: none(v) for k, v in r.items()}
+        code, _ = standardize(r["municipality_code"], codes)
+        if code is not None:
+            rows.append((code, r["ano"], r["age_min"], r["age_max"], r["population"]))
+    kept = {row for row in rows if row[4] is not None}
+    out: dict[tuple, list] = {}
+    for code, ano, amin, amax, pop in kept:
+        cell = out.setdefault((code, ano, amin), [None, 0])
+        if amax is not None and (cell[0] is None or amax > cell[0]):
+            cell[0] = amax
+        cell[1] += pop
+    return pd.DataFrame([(k[0], k[1], k[2], v[0], v[1]) for k, v in out.items()],
+                        columns=["municipality_code", "ano", "age_min", "age_max", "population"])
+
+
+def band_of(age, bands):
+    if age is None:
+        return None
+    hits = [b for b in bands if b[0] <= age and (b[1] is None or age <= b[1])]
+    return max(hits, key=lambda b: (b[0], -b[1] if b[1] is not None else -10**9)) if hits else None
+
+
+def vaccine_target_coverage(trusted_df, pop_band, age_population, schedule, first=2020, last=2025):
+    bands = {(none(a), none(b)) for a, b in zip(age_population["age_min"], age_population["age_max"])}
+    sched = {r["vaccine_code"]: {k: none(v) for k, v in r.items()} for r in schedule.to_dict("records")}
+
+    def target(vac, amin, amax):
+        s = sched[vac]
+        return amin >= s["target_age_min"] and (s["target_age_max"] is None or (amax is not None and amax <= s["target_age_max"]))
+
+    completed: dict[tuple, int] = {}
+    for r in trusted_df.to_dict("records"):
+        r = {k: none(v) for k, v in r.items()}
+        if r["reject_reason"] is not None:
+            continue
+        band = band_of(r["age"], bands)
+        if band is None or not target(r["vaccine_code"], *band):
+            continue
+        n = sched[r["vaccine_code"]]["doses_in_schedule"]
+        if r["dose_number"] == str(n) or (n == 1 and r["dose_number"] == "unica"):
+            key = (r["municipality_code"], r["dose_date"].year, r["vaccine_code"])
+            completed[key] = completed.get(key, 0) + 1
+    pops: dict[tuple, int] = {}
+    for r in pop_band.to_dict("records"):
+        r = {k: none(v) for k, v in r.items()}
+        for vac in sched:
+            if first <= r["ano"] <= last and target(vac, r["age_min"], r["age_max"]):
+                key = (r["municipality_code"], r["ano"], vac)
+                pops[key] = pops.get(key, 0) + r["population"]
+    out = []
+    for code in set(pop_band["municipality_code"]):
+        for ano in range(first, last + 1):
+            for vac in sched:
+                pop = pops.get((code, ano, vac))
+                done = completed.get((code, ano, vac), 0)
+                cov = None if not pop else done / pop
+                met = None if cov is None else cov >= sched[vac]["coverage_goal"]
+                out.append((code, ano, vac, pop, done, cov, met))
+    return pd.DataFrame(out, columns=["municipality_code", "ano", "vaccine_code", "population", "completed", "coverage",
+                                      "goal_met"])

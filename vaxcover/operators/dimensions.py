@@ -79,12 +79,15 @@ def socioeconomic_as_of(socio_wide: DataFrame, first_year: int, last_year: int)
 
 def age_band_lookup(age_population: DataFrame) -> DataFrame:
     """(age, age_min, age_max) for every age 0..130 held by a band; overlapping bands
-    resolve to the greatest age_min. Bounded by 131 rows, so it is always broadcast."""
+    resolve to the greatest age_min, and among those to the narrowest (smallest age_max,
+    open bands last). Bounded by 131 rows, so it is always broadcast."""
     bands = age_population.select("age_min", "age_max").distinct()
     ages = age_population.sparkSession.range(0, MAX_AGE + 1).select(F.col("id").cast("int").alias("age"))
     inside = (F.col("age") >= F.col("age_min")) & (F.col("age_max").isNull() | (F.col("age") <= F.col("age_max")))
     pairs = bands.join(F.broadcast(ages), inside, "inner")
-    return pairs.groupBy("age").agg(F.max(F.struct("age_min", "age_max")).alias("b")).select(
+    narrow = F.coalesce(-F.col("age_max"), F.lit(-(MAX_AGE + 1)))
+    best = F.max(F.struct(F.col("age_min"), narrow.alias("_narrow"), F.col("age_max")))
+    return pairs.groupBy("age").agg(best.alias("b")).select(
         "age", F.col("b.age_min").alias("age_min"), F.col("b.age_max").alias("age_max")
     )
 
