@@ -74,3 +74,39 @@ def test_handle_missing_keeps_rows(odd_tables):
     out = cleaning.handle_missing(odd_tables.dose_rows)
     assert out.count() == odd_tables.dose_rows.count()
     assert out.where(F.lower("patient_age").isin("na", "")).count() == 0
+
+
+def _interval_reference(acc_pdf, min_days):
+    out = {}
+    acc_pdf = acc_pdf.sort_values(["patient_id", "vaccine_code", "dose_date", "record_id"])
+    for _, grp in acc_pdf.groupby(["patient_id", "vaccine_code"], sort=False):
+        prev = None
+        for r in grp.itertuples():
+            if prev is not None:
+                gap = (r.dose_date - prev).days
+                out[r.record_id] = (prev, gap, "same day" if gap == 0 else ("too close" if gap < min_days else None))
+            prev = r.dose_date
+    return out
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 16])
+def test_dose_interval_check_matches_sorted_scan(odd_tables, spark_trusted, partitions):
+    t = odd_tables
+    acc = cleaning.accepted(cleaning.build_trusted_doses(t.dose_rows, t.municipalities, t.vaccine_schedule))
+    got = {r.record_id: (r.previous_date, r.gap_days, r.issue)
+           for r in quality.dose_interval_check(acc, 28, partitions).collect()}
+    want = _interval_reference(spark_trusted[spark_trusted["reject_reason"].isna()], 28)
+    assert got == want
+
+
+def test_dose_interval_check_splits_a_hot_patient(spark):
+    import datetime as dt
+    # One made-up patient holds most doses; the ranges must split it and still chain correctly.
+    rows = [(f"r{i:05d}", "hot", "V01", dt.date(2020, 1, 1) + dt.timedelta(days=i // 2)) for i in range(4000)]
+    rows += [(f"s{i:03d}", f"p{i % 7}", "V02", dt.date(2021, 1, 1) + dt.timedelta(days=40 * (i // 7))) for i in range(70)]
+    acc = spark.createDataFrame(rows, "record_id string, patient_id string, vaccine_code string, dose_date date")
+    got = quality.dose_interval_check(acc, 28, 8).collect()
+    assert len(got) == 4000 - 1 + 70 - 7
+    hot = [r for r in got if r.patient_id == "hot"]
+    assert sum(r.issue == "same day" for r in hot) == 2000
+    assert sum(r.issue == "too close" for r in hot) == 1999

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaxcover.functions.codes import (
@@ -244,11 +244,16 @@ def accepted(trusted: DataFrame) -> DataFrame:
 
 
 def resolve_inconsistencies(doses: DataFrame, municipalities: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Every distinct raw row with the first inconsistency that excludes it, or none."""
+    """Every distinct raw row with the first inconsistency that excludes it, or none.
+
+    Each record's newest version comes from a map-side-combined aggregate and is joined
+    back, so a record with very many versions is split by adaptive skew handling rather
+    than held whole in one window.
+    """
     lookups = CleaningLookups.build(doses, municipalities, schedule)
     rows = distinct_dose_rows(doses).withColumn("_key", version_key())
-    newest = F.max("_key").over(Window.partitionBy("record_id"))
-    flagged = rows.withColumn("_kept", F.col("_key") == newest)
+    newest = rows.groupBy("record_id").agg(F.max("_key").alias("_newest"))
+    flagged = rows.join(newest, "record_id").withColumn("_kept", F.col("_key") == F.col("_newest"))
     cleaned = clean_rows(flagged, lookups)
     reason = F.when(~F.col("_kept"), F.lit("superseded")).otherwise(F.col("reject_reason"))
     return cleaned.select(
