@@ -21,8 +21,14 @@ from vaxcover.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Unicode white space at either end of a string (Java's \s under UNICODE_CHARACTER_CLASS).
-_EDGE_SPACE = r"(?U)^\s+|\s+\z"
+# Unicode white space (the White_Space property): tab to carriage return, space, next line,
+# no-break space, ogham space mark, en quad to hair space, line and paragraph separators,
+# narrow no-break space, medium mathematical space and ideographic space.
+WHITESPACE = (
+    "\t\n\u000b\f\r \u0085\u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Missing-value tokens found in the raw dose files, compared case-insensitively.
 MISSING_TOKENS = ("na", "n/a", "null", "ignorado", "-")
@@ -34,7 +40,7 @@ def col_of(c: Column | str) -> Column:
 
 def trim_ws(c: Column | str) -> Column:
     """Trim Unicode white space (no-break spaces included) from both ends."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    return F.btrim(col_of(c), F.lit(WHITESPACE))
 
 
 def is_missing_token(trimmed: Column) -> Column:

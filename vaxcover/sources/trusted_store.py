@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxcover.operators import cleaning
-from vaxcover.runtime import scratch_dir
+from vaxcover.runtime import checkpointed, scratch_dir
 
 STORED_COLUMNS = [*cleaning.TRUSTED_COLUMNS, "version"]
 ACCEPTED = "doses"
@@ -43,7 +43,7 @@ def _write(df: DataFrame, path: str) -> None:
 def write_trusted(cleaned: DataFrame, root: str) -> None:
     """Write accepted rows to the trusted table and rejects to quarantine, replacing only the
     years present."""
-    rows = cleaned.select(*STORED_COLUMNS)
+    rows = checkpointed(cleaned.select(*STORED_COLUMNS))
     _write(rows.where(F.col("reject_reason").isNull()), table_path(root, ACCEPTED))
     _write(rows.where(F.col("reject_reason").isNotNull()), table_path(root, QUARANTINE))
 
