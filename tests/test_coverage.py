@@ -140,3 +140,34 @@ def test_low_coverage_report_ranks(inputs):
     assert list(ordered["rank"]) == list(range(1, len(rep) + 1))
     gaps = [max(math.ceil(goal * p) - d, 0) for p, d in zip(rep["population"], rep["doses"])]
     assert list(rep["dose_gap"]) == gaps
+
+
+def test_approx_patients_within_five_percent(inputs):
+    from vaxcover.operators import quality
+
+    approx = quality.approx_distinct_patients(inputs.accepted)
+    exact = inputs.accepted.groupBy("municipality_code", "ano").agg(F.countDistinct("patient_id").alias("exact"))
+    joined = approx.join(exact, ["municipality_code", "ano"]).toPandas()
+    assert len(joined) == approx.count()
+    assert ((joined["patients"] - joined["exact"]).abs() <= 0.05 * joined["exact"]).all()
+
+
+def test_zone_rewrite_replaces_only_its_year(spark, inputs, scratch):
+    from vaxcover.sources.zones import read_zone, write_zone
+
+    fact = inputs.fact.cache()
+    write_zone(fact, scratch, "refined", "coverage_fact")
+    stored = read_zone(spark, scratch, "refined", "coverage_fact")
+    bumped = stored.where("ano = 2024").withColumn("doses", F.col("doses") + 1)
+    staged = f"{scratch}/staged"
+    bumped.write.parquet(staged)
+    write_zone(spark.read.parquet(staged), scratch, "refined", "coverage_fact")
+    write_zone(spark.read.parquet(staged), scratch, "refined", "coverage_fact")
+    after = read_zone(spark, scratch, "refined", "coverage_fact")
+    cols = ["municipality_code", "ano", "vaccine_code", "age_min", "doses"]
+    others = fact.where("ano != 2024").select(*cols)
+    assert after.where("ano != 2024").select(*cols).exceptAll(others).count() == 0
+    assert others.exceptAll(after.where("ano != 2024").select(*cols)).count() == 0
+    assert after.where("ano = 2024").count() == fact.where("ano = 2024").count()
+    want = fact.where("ano = 2024").withColumn("doses", F.col("doses") + 1).select(*cols)
+    assert after.where("ano = 2024").select(*cols).exceptAll(want).count() == 0
