@@ -171,3 +171,23 @@ def test_zone_rewrite_replaces_only_its_year(spark, inputs, scratch):
     assert after.where("ano = 2024").count() == fact.where("ano = 2024").count()
     want = fact.where("ano = 2024").withColumn("doses", F.col("doses") + 1).select(*cols)
     assert after.where("ano = 2024").select(*cols).exceptAll(want).count() == 0
+
+
+def test_dropout_rate_counts(inputs, trusted_pdf):
+    t = inputs.tables
+    got = coverage.dropout_rate(inputs.banded, t.vaccine_schedule).toPandas()
+    sched = t.vaccine_schedule.toPandas().set_index("vaccine_code")
+    assert set(got["vaccine_code"]) <= set(sched.index[sched["doses_in_schedule"] > 1])
+    ok = got[got["first_doses"] > 0]
+    assert ((ok["dropout"] - (ok["first_doses"] - ok["final_doses"]) / ok["first_doses"]).abs() < 1e-12).all()
+    assert got.loc[got["first_doses"] == 0, "dropout"].isna().all()
+
+
+def test_residence_coverage_matches_reference(inputs, trusted_pdf):
+    t = inputs.tables
+    by_home = coverage.vaccine_target_coverage(inputs.banded, inputs.pop_band, t.vaccine_schedule, place="residence_code")
+    moved = trusted_pdf.assign(municipality_code=trusted_pdf["residence_code"])
+    want = reference.vaccine_target_coverage(moved, inputs.pop_band.toPandas(), t.age_population.toPandas(),
+                                             t.vaccine_schedule.toPandas())
+    cols = ["municipality_code", "ano", "vaccine_code", "population", "completed", "coverage", "goal_met"]
+    assert _rows(by_home.toPandas(), cols) == _rows(want, cols)

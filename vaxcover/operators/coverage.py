@@ -146,9 +146,16 @@ def completing_doses(banded: DataFrame, schedule: DataFrame) -> DataFrame:
 
 
 def vaccine_target_coverage(banded: DataFrame, pop_band: DataFrame, schedule: DataFrame,
-                            first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
-    """Completed schedules over the target population per municipality, year and vaccine."""
+                            first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR,
+                            place: str = "municipality_code") -> DataFrame:
+    """Completed schedules over the target population per municipality, year and vaccine.
+
+    ``place`` chooses which municipality a dose counts for: where it was given (the
+    default) or ``residence_code``, where the patient lives.
+    """
     sched = broadcast_if_small(schedule)
+    if place != "municipality_code":
+        banded = banded.withColumn("municipality_code", F.col(place))
     key = ["municipality_code", "ano", "vaccine_code"]
     grid = (
         pop_band.select("municipality_code").distinct()
@@ -176,6 +183,25 @@ def vaccine_target_coverage(banded: DataFrame, pop_band: DataFrame, schedule: Da
     )
 
 
+def dropout_rate(banded: DataFrame, schedule: DataFrame) -> DataFrame:
+    """First doses against final doses of multi-dose vaccines per municipality, year and vaccine:
+    dropout = (first − final) / first, the share of schedules started but not finished.
+
+    Counts are taken over accepted doses in the vaccine's target bands, as for coverage; a
+    negative value means more schedules were finished than started in that year.
+    """
+    sched = broadcast_if_small(schedule)
+    doses = banded.where(F.col("age_min").isNotNull()).join(sched.drop("vaccine_name"), "vaccine_code").where(
+        _target_band(F.col("age_min"), F.col("age_max")) & (F.col("doses_in_schedule") > 1)
+    )
+    counts = doses.groupBy("municipality_code", "ano", "vaccine_code").agg(
+        F.count(F.when(F.col("dose_number") == "1", 1)).alias("first_doses"),
+        F.count(F.when(F.col("dose_number") == F.col("doses_in_schedule").cast("string"), 1)).alias("final_doses"),
+    )
+    rate = ratio(F.col("first_doses") - F.col("final_doses"), F.col("first_doses"))
+    return counts.withColumn("dropout", rate)
+
+
 def orphan_doses(banded: DataFrame, pop_band: DataFrame) -> DataFrame:
     """Accepted doses that enter no coverage cell: no band, or no population for the band."""
     counts = banded.groupBy("municipality_code", "ano", "age_min").agg(F.count(F.lit(1)).alias("doses"))

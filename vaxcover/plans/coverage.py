@@ -49,6 +49,18 @@ def vaccine_target_coverage(spark: SparkSession, root: str) -> DataFrame:
     return DoseInputs(spark, root).target_coverage
 
 
+def coverage_by_residence(spark: SparkSession, root: str) -> DataFrame:
+    """Target coverage counted in the patient's municipality of residence."""
+    d = DoseInputs(spark, root)
+    return coverage.vaccine_target_coverage(d.banded, d.pop_band, d.tables.vaccine_schedule,
+                                            place="residence_code")
+
+
+def dropout_rate(spark: SparkSession, root: str) -> DataFrame:
+    d = DoseInputs(spark, root)
+    return coverage.dropout_rate(d.banded, d.tables.vaccine_schedule)
+
+
 def coverage_fact(spark: SparkSession, root: str, zone_root: str | None = None) -> DataFrame:
     """Build the coverage fact, store it in the refined zone by year and return it read back."""
     target = zone_root or scratch_dir(spark, "zones")
