@@ -191,3 +191,18 @@ def test_residence_coverage_matches_reference(inputs, trusted_pdf):
                                              t.vaccine_schedule.toPandas())
     cols = ["municipality_code", "ano", "vaccine_code", "population", "completed", "coverage", "goal_met"]
     assert _rows(by_home.toPandas(), cols) == _rows(want, cols)
+
+
+@pytest.mark.parametrize("partitions", ["1", "5"])
+def test_results_do_not_depend_on_partitioning(spark, odd, inputs, partitions):
+    keys = ["municipality_code", "ano", "vaccine_code", "age_min", "doses", "population"]
+    base_fact = inputs.fact.select(*keys).collect()
+    base_trusted = inputs.trusted.collect()
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        other = DoseInputs(spark, odd)
+        assert sorted(other.fact.select(*keys).collect()) == sorted(base_fact)
+        assert sorted(other.trusted.collect(), key=lambda r: r.record_id) == sorted(base_trusted, key=lambda r: r.record_id)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
