@@ -110,3 +110,65 @@ def test_dose_interval_check_splits_a_hot_patient(spark):
     hot = [r for r in got if r.patient_id == "hot"]
     assert sum(r.issue == "same day" for r in hot) == 2000
     assert sum(r.issue == "too close" for r in hot) == 1999
+
+
+def _facility_load_by_hand(cleaned: pd.DataFrame) -> list[tuple]:
+    """Weekly facility counts computed row by row in plain Python."""
+    cells: dict[tuple, list[int]] = {}
+    for r in cleaned.itertuples(index=False):
+        fid = None if r.facility_id is None else r.facility_id.strip()
+        if r.reject_reason is not None or not fid:
+            continue
+        day = pd.Timestamp(r.dose_date).date()
+        week = day - pd.Timedelta(days=day.weekday())
+        c = cells.setdefault((fid, r.municipality_code, week), [0, 0, 0])
+        c[0] += 1
+        c[1] += r.residence_code is not None and r.residence_code != r.municipality_code
+        c[2] += r.residence_code is None
+    rows = []
+    for (fid, mun, week), (n, out, unknown) in cells.items():
+        rank = 1 + sum(1 for (_, _, w), v in cells.items() if w == week and v[1] > out)
+        rows.append((fid, mun, week, n, out, unknown, round(out / n, 12), rank))
+    return sorted(rows, key=repr)
+
+
+def _facility_rows(df: pd.DataFrame) -> list[tuple]:
+    return sorted(
+        ((r.facility_id, r.municipality_code, r.week, r.doses, r.outside_doses, r.unknown_residence,
+          round(r.outside_share, 12), r.outside_rank) for r in df.itertuples(index=False)),
+        key=repr,
+    )
+
+
+def test_facility_load_matches_row_by_row_count(odd_tables):
+    t = odd_tables
+    cleaned = cleaning.cleaned_latest_doses(t.dose_rows, t.municipalities, t.vaccine_schedule, extra=["facility_id"])
+    got = quality.facility_load(cleaned).toPandas()
+    rows = cleaned.select("facility_id", "municipality_code", "residence_code", "dose_date", "reject_reason")
+    want = _facility_load_by_hand(rows.toPandas().astype(object).where(rows.toPandas().notna(), None))
+    assert _facility_rows(got) == want
+    assert got["doses"].sum() == cleaned.where("reject_reason is null and trim(facility_id) != ''").count()
+
+
+def test_facility_load_odd_rows(spark):
+    # Small made-up rows: padded and blank facility ids, unknown residence, a rejected dose,
+    # and two facilities tied in one week.
+    rows = [
+        (" F1 ", "100", "100", "2024-03-04", None),
+        ("F1", "100", "200", "2024-03-10", None),
+        ("F1", "100", None, "2024-03-06", None),
+        ("F2", "200", "100", "2024-03-05", None),
+        ("F3", "300", "300", "2024-03-05", None),
+        ("   ", "100", "200", "2024-03-05", None),
+        (None, "100", "200", "2024-03-05", None),
+        ("F1", "100", "200", "2024-03-05", "bad_date"),
+        ("F1", "100", "200", "2024-03-11", None),
+    ]
+    df = spark.createDataFrame(
+        rows, "facility_id string, municipality_code string, residence_code string, d string, reject_reason string"
+    ).withColumn("dose_date", F.to_date("d")).drop("d")
+    got = quality.facility_load(df).toPandas()
+    want = _facility_load_by_hand(df.toPandas().astype(object).where(df.toPandas().notna(), None))
+    assert _facility_rows(got) == want
+    first = got[got["facility_id"] == "F1"].sort_values("week").iloc[0]
+    assert (first["doses"], first["outside_doses"], first["unknown_residence"], first["outside_rank"]) == (3, 1, 1, 1)

@@ -11,6 +11,7 @@ and dose labels, never the dose rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -226,12 +227,13 @@ def clean_rows(rows: DataFrame, lookups: CleaningLookups) -> DataFrame:
     )
 
 
-def cleaned_latest_doses(doses: DataFrame, municipalities: DataFrame, schedule: DataFrame) -> DataFrame:
+def cleaned_latest_doses(doses: DataFrame, municipalities: DataFrame, schedule: DataFrame,
+                         extra: Sequence[str] = ()) -> DataFrame:
     """Latest version of every record, cleaned: trusted columns plus ``file_year``,
-    ``source_key`` and the ``version`` key used by merges."""
+    ``source_key`` and the ``version`` key used by merges, and any ``extra`` raw columns."""
     lookups = CleaningLookups.build(doses, municipalities, schedule)
     latest = latest_record_versions(doses).withColumn("version", version_key())
-    return clean_rows(latest, lookups).select(*TRUSTED_COLUMNS, "file_year", "source_key", "version")
+    return clean_rows(latest, lookups).select(*TRUSTED_COLUMNS, *extra, "file_year", "source_key", "version")
 
 
 def build_trusted_doses(doses: DataFrame, municipalities: DataFrame, schedule: DataFrame) -> DataFrame:
