@@ -10,8 +10,13 @@ from pyspark.sql import functions as F
 
 from vaxcover.llm import bpe, token_store
 from vaxcover.llm.embedding_dedup import near_duplicate_vectors
+from vaxcover.llm.html_text import page_texts
 from vaxcover.llm.ngram_join import ngram_classes
+from vaxcover.llm.quality_rules import quality_verdicts
+from vaxcover.llm.sharding import shard_by_bytes
+from vaxcover.llm.source_mixing import mixed_sample
 from vaxcover.llm.substring_dedup import without_repeats
+from vaxcover.llm.toxicity import toxicity_scores
 from vaxcover.runtime import read_table, scratch_dir
 
 #: The id that ends each document in the token files.
@@ -28,6 +33,27 @@ def embedding_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicate_vectors(read_table(spark, root, "embeddings"))
 
 
+def mixed_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """Sample documents so that small sources, languages and topics have a larger share of the tokens."""
+    return mixed_sample(read_table(spark, root, "documents"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Measure every document and decide by rules proven on labelled ones whether to keep it."""
+    return quality_verdicts(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Extract the article of every web page."""
+    return page_texts(read_table(spark, root, "pages"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Deal all documents into 40 shards of near-equal bytes."""
+    found = shard_by_bytes(read_table(spark, root, "documents"), 40)
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
 def orc_token_files(spark: SparkSession, root: str) -> DataFrame:
     """Write the corpus as token ids in ORC files, then say from the files where each document lies."""
     path = scratch_dir(spark, "tokens")
@@ -43,6 +69,11 @@ def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
                         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document for toxicity by a network trained on the labelled ones."""
+    return toxicity_scores(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
 def ngram_similarity_classes(spark: SparkSession, root: str) -> DataFrame:
     """Group documents that share three quarters of their word 5-grams."""
     return ngram_classes(read_table(spark, root, "documents"))

@@ -65,8 +65,9 @@ def string_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, ends - ends[0]
 
 
-def words_of(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, fold_case: bool = False) -> Words:
-    """Hash every word of every text; ``fold_case`` makes A-Z equal to a-z."""
+def word_bytes(texts: pa.Array, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes of all words end to end, where each word begins in them, and the first word of
+    each text, with the number of all words last."""
     data, ends = string_bytes(texts)
     inside = ~separators[data]
     begins = inside.copy()
@@ -74,11 +75,18 @@ def words_of(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, fold_case: b
     heads = ends[:-1][ends[:-1] < ends[1:]]
     begins[heads] = inside[heads]
     starts = np.flatnonzero(begins)
-    first = np.searchsorted(starts, ends)
-    if not len(starts):
-        return Words(first, np.zeros(0, np.uint64))
-    heads = np.cumsum(inside)[starts] - 1
-    return Words(first, run_hashes(data[inside], heads, _SAME_CASE if fold_case else _BYTE))
+    return data[inside], np.cumsum(inside)[starts] - 1, np.searchsorted(starts, ends)
+
+
+def words_of(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, fold_case: bool = False) -> Words:
+    """Hash every word of every text; ``fold_case`` makes A-Z equal to a-z."""
+    data, heads, first = word_bytes(texts, separators)
+    return Words(first, hashed(data, heads, fold_case))
+
+
+def hashed(data: np.ndarray, heads: np.ndarray, fold_case: bool) -> np.ndarray:
+    """Hashes of words given as ``word_bytes`` returns them."""
+    return run_hashes(data, heads, _SAME_CASE if fold_case else _BYTE) if len(heads) else np.zeros(0, np.uint64)
 
 
 def sequences(hashes: np.ndarray, n: int) -> np.ndarray:
