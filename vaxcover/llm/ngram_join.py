@@ -32,6 +32,9 @@ from vaxcover.runtime import broadcast_if_small, checkpointed, scratch_dir
 #: Sets compared in one task. Larger groups are cut into blocks, and blocks meet in pairs.
 BLOCK_SETS = 2048
 
+#: Documents whose counts are added up in one task, about.
+PART_DOCUMENTS = 20_000
+
 #: Bytes of each 5-gram's hash that are compared when looking for 5-grams held elsewhere.
 #: With the bucket they make over 48 bits; a rare false hit only keeps a document for step 3.
 _KEY_BYTES = 5
@@ -75,9 +78,24 @@ def _items(n: int, buckets: int):
     return work
 
 
-def _count_by_doc(docs: np.ndarray, _: np.ndarray) -> dict:
-    ids, counts = np.unique(docs, return_counts=True)
-    return {"doc_id": ids, "shared": counts}
+def _count_by_doc(parts: int):
+    """Shared items of each document in one bucket, packed into a row for each part of the ids."""
+    def result(docs: np.ndarray, _: np.ndarray) -> dict:
+        ids, counts = np.unique(docs, return_counts=True)
+        order = np.argsort(ids % parts, kind="stable")
+        ids, counts = ids[order], counts[order]
+        part, heads = np.unique(ids % parts, return_index=True)
+        cuts = [*heads, len(ids)]
+        return {"part": pa.array(part, pa.int64()), **{name: pa.array([values[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())
+                                                       for name, values in (("docs", ids), ("counts", counts))}}
+    return result
+
+
+def _sum_by_doc(table: pa.Table) -> pa.Table:
+    """Add up what all buckets found for the documents of one part."""
+    docs, counts = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.int64) for c in ("docs", "counts"))
+    ids, place = np.unique(docs, return_inverse=True)
+    return pa.table({"doc_id": ids, "shared": np.bincount(place, counts).astype(np.int64)})
 
 
 def _sets(n: int):
@@ -219,11 +237,12 @@ def ngram_classes(documents: DataFrame, n: int = 5, percent: int = 75) -> DataFr
     folder = scratch_dir(spark, "ngram-join")
     docs.mapInArrow(_profile(n), "doc_id long, n_shingles long, sum_sign long, xor_sign long").write.parquet(f"{folder}/profile")
     profile = spark.read.parquet(f"{folder}/profile")
-    total = profile.agg(F.sum("n_shingles")).first()[0] or 0
+    rows, total = profile.agg(F.count("*"), F.sum("n_shingles")).first()
+    total = total or 0
 
     items = docs.mapInArrow(_items(n, postings.bucket_count(total)), postings.PACKED)
-    shared = (postings.shared_items(items, _KEY_BYTES, False, _count_by_doc, "doc_id long, shared long")
-              .groupBy("doc_id").agg(F.sum("shared").alias("shared")))
+    counted = postings.shared_items(items, _KEY_BYTES, False, _count_by_doc(16 + rows // PART_DOCUMENTS), "part long, docs binary, counts binary")
+    shared = counted.groupBy("part").applyInArrow(_sum_by_doc, "doc_id long, shared long")
     near = checkpointed(profile.join(shared, "doc_id").where(F.col("shared") * 100 >= percent * F.col("n_shingles")))
 
     same = near.groupBy("n_shingles", "sum_sign", "xor_sign").agg(F.min("doc_id").alias("first_id"))
