@@ -65,10 +65,12 @@ def socioeconomic_wide(socioeconomic: DataFrame, municipalities: DataFrame) -> D
 
 def socioeconomic_as_of(socio_wide: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """Socioeconomic row in force for each (municipality_code, ano) from first_year to last_year:
-    the one of the greatest census year not after ano. Each census row is spread over the
-    years until the next census, so later joins are plain equi-joins."""
-    nxt = F.lead("ano").over(Window.partitionBy("municipality_code").orderBy("ano"))
-    spans = socio_wide.withColumn("_until", F.coalesce(nxt - 1, F.lit(last_year)))
+    the one of the greatest census year not after ano. A municipality that this census lacks
+    has none, rather than older figures. Each census row is spread over the years until the
+    next census, so later joins are plain equi-joins."""
+    censuses = socio_wide.select("ano").distinct()  # a handful of rows
+    until = F.coalesce(F.lead("ano").over(Window.orderBy("ano")) - 1, F.lit(last_year))
+    spans = socio_wide.join(F.broadcast(censuses.select("ano", until.alias("_until"))), "ano")
     spans = spans.withColumn("_from", F.greatest(F.col("ano"), F.lit(first_year))).where(
         F.col("_from") <= F.col("_until")
     )

@@ -46,7 +46,8 @@ def _latest_flag(partition: str, *order: Column) -> Column:
 
 def route_catalog_responses(catalog_responses: DataFrame) -> DataFrame:
     """Route each answer to 'api', 'scrape' or 'error', with its resource count and latest flag."""
-    body_ok = F.ltrim(F.col("body")).startswith("{")
+    text = F.regexp_replace("body", r"^\s+|\s+$", "")  # the parser ignores what follows the object
+    body_ok = text.startswith("{") & text.endswith("}")
     success = F.from_json("body", "struct<success: boolean>").getField("success")
     ok = F.col("status").between(200, 399)
     route = (

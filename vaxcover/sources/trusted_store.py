@@ -9,13 +9,11 @@ rerun leaves the same result.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxcover.operators import cleaning
-from vaxcover.runtime import checkpointed, scratch_dir
+from vaxcover.runtime import scratch_dir
 
 STORED_COLUMNS = [*cleaning.TRUSTED_COLUMNS, "version"]
 ACCEPTED = "doses"
@@ -34,7 +32,7 @@ def clean_batch(rows: DataFrame, lookups: cleaning.CleaningLookups) -> DataFrame
 
 def _write(df: DataFrame, path: str) -> None:
     (
-        df.select(*STORED_COLUMNS).repartition("ano")
+        df.select(*STORED_COLUMNS).hint("rebalance", "ano")  # a year of many rows is written by many tasks
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("ano").parquet(path)
     )
@@ -43,9 +41,20 @@ def _write(df: DataFrame, path: str) -> None:
 def write_trusted(cleaned: DataFrame, root: str) -> None:
     """Write accepted rows to the trusted table and rejects to quarantine, replacing only the
     years present."""
-    rows = checkpointed(cleaned.select(*STORED_COLUMNS))
-    _write(rows.where(F.col("reject_reason").isNull()), table_path(root, ACCEPTED))
-    _write(rows.where(F.col("reject_reason").isNotNull()), table_path(root, QUARANTINE))
+    spark = cleaned.sparkSession
+    staged = f"{scratch_dir(spark, 'trusted')}/cleaned"
+    cleaned.select(*STORED_COLUMNS).write.parquet(staged)
+    rows = spark.read.parquet(staged)
+    years = {r.ano for r in rows.select("ano").distinct().collect()}
+    for table, part in ((ACCEPTED, rows.where("reject_reason is null")), (QUARANTINE, rows.where("reject_reason is not null"))):
+        _write(part, table_path(root, table))
+        _empty_years(table_path(root, table), years - {r.ano for r in part.select("ano").distinct().collect()}, rows)
+
+
+def _empty_years(path: str, years: set[int], like: DataFrame) -> None:
+    """Replace the rows of these years by none. The year's folder stays, with the columns."""
+    for year in sorted(years):
+        like.select(*STORED_COLUMNS).drop("ano").limit(0).write.mode("overwrite").parquet(f"{path}/ano={year}")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -67,20 +76,6 @@ def read_trusted(spark: SparkSession, root: str) -> DataFrame:
     return acc.select(*STORED_COLUMNS).unionByName(rej.select(*STORED_COLUMNS))
 
 
-def _clear_partitions(spark: SparkSession, path: str, years: list[int], like: DataFrame) -> None:
-    """Empty the given year partitions through a static-partition overwrite with no rows."""
-    name = f"vaxcover_merge_{uuid.uuid4().hex[:10]}"
-    schema = like.select(*STORED_COLUMNS).schema
-    spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
-    try:
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS " + " ".join(f"PARTITION (ano={y})" for y in years))
-        cols = ", ".join(f"`{c}`" for c in STORED_COLUMNS if c != "ano")
-        for y in years:
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (ano={y}) SELECT {cols} FROM {name} WHERE false")
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
 def merge_batch(spark: SparkSession, batch: DataFrame, root: str) -> list[int]:
     """Merge cleaned batch rows into the stored tables; return the years rewritten.
 
@@ -107,10 +102,12 @@ def merge_batch(spark: SparkSession, batch: DataFrame, root: str) -> list[int]:
     )
     stage = scratch_dir(spark, "merge")
     winners.write.parquet(f"{stage}/winners")
-    touched.select("_t", "ano").distinct().write.parquet(f"{stage}/old_years")
     winners = spark.read.parquet(f"{stage}/winners")
+    # only records whose stored version changes touch their years, old and new
+    changed = winners.join(touched.select("record_id", "version"), ["record_id", "version"], "left_anti")
     affected_rows = (
-        spark.read.parquet(f"{stage}/old_years").unionByName(winners.select("_t", "ano")).distinct().collect()
+        touched.join(changed.select("record_id"), "record_id", "left_semi").select("_t", "ano")
+        .unionByName(changed.select("_t", "ano")).distinct().collect()
     )
     rewritten: set[int] = set()
     for table, path in tables.items():
@@ -124,8 +121,6 @@ def merge_batch(spark: SparkSession, batch: DataFrame, root: str) -> list[int]:
         staged_df = spark.read.schema(batch.select(*STORED_COLUMNS).schema).parquet(staged)
         present = {r.ano for r in staged_df.select("ano").distinct().collect()}
         _write(staged_df, path)
-        empty = [y for y in years if y not in present]
-        if empty and _exists(spark, path):
-            _clear_partitions(spark, path, empty, batch)
+        _empty_years(path, set(years) - present, batch)
         rewritten.update(years)
     return sorted(rewritten)

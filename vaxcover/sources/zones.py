@@ -22,7 +22,7 @@ def write_zone(df: DataFrame, root: str, zone: str, table: str, partition_col: s
     """
     path = zone_path(root, zone, table)
     (
-        df.repartition(partition_col)
+        df.hint("rebalance", partition_col)  # a year of many rows is written by many tasks
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
