@@ -7,6 +7,7 @@ documents skips the rest, and a reader of all takes stripes in parallel.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -41,6 +42,8 @@ def write_tokens(documents: DataFrame, vocabulary: str, end_id: int, path: str)
     ``doc_id``, ``part`` (ranges of ids, in order) and ``token_ids``.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark keeps the cores busy already; threads of the library's own only take memory
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         coder = Tokenizer.from_file(vocabulary)
         coder.no_truncation()
         coder.no_padding()
@@ -50,9 +53,9 @@ def write_tokens(documents: DataFrame, vocabulary: str, end_id: int, path: str)
             if len(known) > KEPT_WORDS:
                 known.clear()
             new = list({w for words in split for w in words} - known.keys())
-            for low in range(0, len(new), 20_000):
-                some = new[low:low + 20_000]
-                codes = coder.encode_batch([w.decode() for w in some], add_special_tokens=False)
+            for low in range(0, len(new), 2_000):
+                some = new[low:low + 2_000]
+                codes = coder.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
                 known.update((w, np.array(c.ids, np.int32).tobytes()) for w, c in zip(some, codes, strict=True))
             end = np.array([end_id], np.int32).tobytes()
             ids = [b"".join(map(known.__getitem__, words)) + end for words in split]
