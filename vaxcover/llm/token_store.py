@@ -8,6 +8,7 @@ documents skips the rest, and a reader of all takes stripes in parallel.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from vaxcover.llm.bpe import byte_symbols
 from vaxcover.llm.wordhash import chunks
 
 #: ORC settings: what readers can skip by, and how finely.
@@ -32,31 +34,59 @@ ORC_OPTIONS = {
 #: Words whose ids a task keeps, about 200 bytes each.
 KEPT_WORDS = 1_000_000
 
+#: Words of Latin letters with ASCII signs behind them, if any, but no apostrophe. For these the
+#: vocabulary's normaliser and splitter do no more than lower-case and part letters from signs.
+_PLAIN_WORD = re.compile("([A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f]*)([!-&(-/:-@\\[-`{-~]*)")
+
+
+class WordCoder:
+    """Ids of single words. Plain words go straight to the vocabulary's merges, which takes
+    a fifth of the time of the whole tokenizer; all others take the whole way."""
+
+    def __init__(self, vocabulary: str):
+        self.whole = Tokenizer.from_file(vocabulary)
+        self.whole.no_truncation()
+        self.whole.no_padding()
+        self.merges = self.whole.model
+        self.symbols = dict(enumerate(byte_symbols()))
+
+    def _plain(self, part: str) -> list[int]:
+        symbols = part.lower().encode().decode("latin-1").translate(self.symbols)
+        return [t.id for t in self.merges.tokenize(symbols)] if part else []
+
+    def encode(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of each word as 32-bit integers."""
+        found, others = {}, []
+        for word in words:
+            if plain := _PLAIN_WORD.fullmatch(word.decode()):
+                found[word] = np.array(self._plain(plain[1]) + self._plain(plain[2]), np.int32).tobytes()
+            else:
+                others.append(word)
+        for low in range(0, len(others), 2_000):
+            some = others[low:low + 2_000]
+            codes = self.whole.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+            found.update((w, np.array(c.ids, np.int32).tobytes()) for w, c in zip(some, codes, strict=True))
+        return found
+
 
 def write_tokens(documents: DataFrame, vocabulary: str, end_id: int, path: str) -> None:
     """Encode every whole text, append ``end_id`` and write ORC files in ascending ``doc_id``.
 
     ``documents`` needs ``doc_id`` (long) and ``text``; other columns are ignored. The
-    vocabulary must drop white space, as it lets equal words share one encoding. Null and
-    empty texts hold the end id alone; rows with a null id are left out. The files have
+    vocabulary must drop white space, as it lets equal words share one encoding, lower-case
+    letters, and part letters from signs. Null and empty texts hold the end id alone; rows with a null id are left out. The files have
     ``doc_id``, ``part`` (ranges of ids, in order) and ``token_ids``.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark keeps the cores busy already; threads of the library's own only take memory
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        coder = Tokenizer.from_file(vocabulary)
-        coder.no_truncation()
-        coder.no_padding()
+        coder = WordCoder(vocabulary)
         known: dict[bytes, list[int]] = {}
         for _, texts, rows in chunks(batches):
             split = [(t or "").encode().split() for t in texts.to_pylist()]
             if len(known) > KEPT_WORDS:
                 known.clear()
-            new = list({w for words in split for w in words} - known.keys())
-            for low in range(0, len(new), 2_000):
-                some = new[low:low + 2_000]
-                codes = coder.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-                known.update((w, np.array(c.ids, np.int32).tobytes()) for w, c in zip(some, codes, strict=True))
+            known.update(coder.encode(list({w for words in split for w in words} - known.keys())))
             end = np.array([end_id], np.int32).tobytes()
             ids = [b"".join(map(known.__getitem__, words)) + end for words in split]
             ends = np.append(0, np.cumsum([len(x) // 4 for x in ids])).astype(np.int32)
