@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,17 +64,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-_ROW_COUNTS: dict[int, tuple[DataFrame, int]] = {}
+# Counts are forgotten with their DataFrame, so a long session doesn't gather them.
+_ROW_COUNTS: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def row_count(df: DataFrame) -> int:
     """Rows of ``df``, counted once per DataFrame object (dimension tables are counted from
     Parquet metadata)."""
-    hit = _ROW_COUNTS.get(id(df))
-    if hit is None or hit[0] is not df:
-        hit = (df, df.count())
-        _ROW_COUNTS[id(df)] = hit
-    return hit[1]
+    if df not in _ROW_COUNTS:
+        _ROW_COUNTS[df] = df.count()
+    return _ROW_COUNTS[df]
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -51,18 +51,15 @@ def fetch_one(url: str, timeout: float, max_bytes: int | None = None) -> tuple[i
 def _fetcher(timeout: float, max_bytes: int | None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
-            for url in pdf["url"]:
-                status, body, error = fetch_one(url, timeout, max_bytes)
-                out.append((url, status, body, error, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
-            yield pd.DataFrame(out, columns=["url", "status", "body", "error", "fetched_at"])
+            for url in pdf["url"]:  # one body at a time is held
+                answer = (url, *fetch_one(url, timeout, max_bytes), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+                yield pd.DataFrame([answer], columns=["url", "status", "body", "error", "fetched_at"])
 
     return run
 
 
-def fetch_urls(urls: DataFrame, timeout: float = 30.0, partitions: int | None = None,
+def fetch_urls(urls: DataFrame, timeout: float = 30.0, partitions: int = 32,
                max_bytes: int | None = None) -> DataFrame:
     """Fetch every distinct ``url`` of ``urls``; ``partitions`` bounds how many run at once."""
     distinct = urls.select("url").where(F.col("url").isNotNull()).distinct()
-    spread = distinct.repartition(partitions, "url") if partitions else distinct
-    return spread.mapInPandas(_fetcher(timeout, max_bytes), FETCH_SCHEMA)
+    return distinct.repartition(partitions, "url").mapInPandas(_fetcher(timeout, max_bytes), FETCH_SCHEMA)

@@ -156,17 +156,27 @@ def run_daily_doses(doses: DataFrame, municipalities: DataFrame, schedule: DataF
 
 # --- weekly windows -------------------------------------------------------------------------
 
+DAY_SECONDS = 86_400
+
 
 def weekly_doses(doses: DataFrame, lookups: cleaning.CleaningLookups, lateness: str = "30 days") -> DataFrame:
     """Accepted doses per municipality and week (Monday start) of the dose date; a week
     closes once the watermark passes its end, and later records are dropped. Each record
-    counts once, at its first arrival."""
-    cleaned = cleaning.clean_rows(doses, lookups).where(F.col("reject_reason").isNull())
-    timed = cleaned.withColumn("event_time", F.col("dose_date").cast("timestamp")).withWatermark("event_time", lateness)
+    counts once, at its first arrival.
+
+    A dose dated after the day it arrived is a typing error. It isn't counted, as its date
+    would move the watermark and close weeks that are still filling. Days are counted in
+    UTC, so weeks are the same in every session time zone."""
+    arrived = F.coalesce("ingested_at", F.current_timestamp())
+    cleaned = cleaning.clean_rows(doses, lookups).where(
+        F.col("reject_reason").isNull() & (F.unix_date("dose_date") <= F.floor(F.unix_seconds(arrived) / DAY_SECONDS)))
+    midnight = F.timestamp_seconds(F.unix_date("dose_date").cast("long") * DAY_SECONDS)
+    timed = cleaned.withColumn("event_time", midnight).withWatermark("event_time", lateness)
     unique = timed.dropDuplicatesWithinWatermark(["record_id"])
+    first_day = F.floor(F.unix_seconds("week.start") / DAY_SECONDS).cast("int")
     return unique.groupBy(F.window("event_time", "7 days", startTime="4 days").alias("week"), "municipality_code").agg(
         F.count(F.lit(1)).alias("doses")
-    ).select(F.to_date("week.start").alias("week_start"), "municipality_code", "doses")
+    ).select(F.date_from_unix_date(first_day).alias("week_start"), "municipality_code", "doses")
 
 
 def run_weekly_doses(doses: DataFrame, municipalities: DataFrame, schedule: DataFrame, out_path: str,
