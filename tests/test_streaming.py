@@ -102,6 +102,29 @@ def test_daily_counts_stream_equals_batch(spark, tables, expected, scratch):
     assert _same(got, want, ["municipality_code", "dose_date", "vaccine_code", "doses"])
 
 
+def test_weeks_start_on_monday_and_wrong_dates_close_none(spark, tables, scratch):
+    t = tables
+    parts = _split_by_arrival(spark, t.dose_rows, f"{scratch}/parts", 3)
+    # made up: one more dose, dated long after it arrived
+    future = t.dose_rows.where("application_date is not null").limit(1).withColumn("record_id", F.lit("from-the-future"))
+    future = future.withColumn("application_date", F.lit("2099-01-05"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    found = {}
+    for name, extra, tz in (("plain", future.limit(0), "UTC"), ("future", future, "America/Sao_Paulo")):
+        for i, p in enumerate(parts):
+            rows = spark.read.parquet(p)
+            (rows.unionByName(extra) if i == 0 else rows).coalesce(1).write.parquet(f"{scratch}/{name}/f{i}")
+        spark.conf.set("spark.sql.session.timeZone", tz)
+        try:
+            streams.run_weekly_doses(_stream_from(spark, f"{scratch}/{name}", t.dose_rows.schema), t.municipalities,
+                                     t.vaccine_schedule, f"{scratch}/{name}-out", f"{scratch}/{name}-ckpt")
+            found[name] = sorted(map(tuple, spark.read.parquet(f"{scratch}/{name}-out").collect()), key=repr)
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found["plain"] and found["plain"] == found["future"]
+    assert all(week.weekday() == 0 for week, *_ in found["plain"])
+
+
 def test_archive_manifest_stream_equals_batch(spark, odd, scratch):
     t = Tables(spark, odd)
     stream = streams.stream_table(spark, odd, "dose_archives")
