@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,8 +32,8 @@ ORC_OPTIONS = {
     "compression": "zstd",
 }
 
-#: Words whose ids a task keeps, about 200 bytes each.
-KEPT_WORDS = 1_000_000
+#: Words, and parts of words, whose ids a task keeps, about 200 bytes each.
+KEPT_WORDS = 500_000
 
 #: Words of Latin letters with ASCII signs behind them, if any, but no apostrophe. For these the
 #: vocabulary's normaliser and splitter do no more than lower-case and part letters from signs.
@@ -49,17 +50,23 @@ class WordCoder:
         self.whole.no_padding()
         self.merges = self.whole.model
         self.symbols = dict(enumerate(byte_symbols()))
+        self.parts = {"": b""}
 
-    def _plain(self, part: str) -> list[int]:
-        symbols = part.lower().encode().decode("latin-1").translate(self.symbols)
-        return [t.id for t in self.merges.tokenize(symbols)] if part else []
+    def _plain(self, part: str) -> bytes:
+        part = part.lower()
+        if part not in self.parts:
+            symbols = part.encode().decode("latin-1").translate(self.symbols)
+            self.parts[part] = array("i", [t.id for t in self.merges.tokenize(symbols)]).tobytes()
+        return self.parts[part]
 
     def encode(self, words: list[bytes]) -> dict[bytes, bytes]:
         """Ids of each word as 32-bit integers."""
+        if len(self.parts) > KEPT_WORDS:
+            self.parts = {"": b""}
         found, others = {}, []
         for word in words:
             if plain := _PLAIN_WORD.fullmatch(word.decode()):
-                found[word] = np.array(self._plain(plain[1]) + self._plain(plain[2]), np.int32).tobytes()
+                found[word] = self._plain(plain[1]) + self._plain(plain[2])
             else:
                 others.append(word)
         for low in range(0, len(others), 2_000):
@@ -122,7 +129,7 @@ def token_index(tokens: DataFrame) -> DataFrame:
 
     rows = tokens.select("doc_id", "part", "token_ids").mapInArrow(work, "doc_id long, part int, n_tokens long, ids_crc32 long")
     # ids before each part: one row per part, so this window stays small
-    parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("size"))
+    parts = tokens.groupBy("part").agg(F.sum(F.size("token_ids")).alias("size"))
     before = parts.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("before"))
     inside = F.sum("n_tokens").over(Window.partitionBy("part").orderBy("doc_id")
                                     .rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("n_tokens")
