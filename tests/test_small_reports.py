@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
 
-from vaxcover.operators import coverage, models
-from vaxcover.operators.dimensions import SOCIO_FEATURES
+from vaxcover.operators import coverage, models, quality
+from vaxcover.operators.dimensions import SOCIO_FEATURES, assign_age_band
 
 TARGET = "municipality_code string, vaccine_code string, ano int, coverage double, completed long, population long, goal_met boolean"
 
@@ -84,3 +85,19 @@ def test_risk_label_looks_at_exactly_the_next_year(target, indicators, schedule)
     assert got["A", "V1", 2021] == (None, 1)
     assert got["A", "V1", 2022] == (0.5, None)
     assert got["A", "V1", 2024] == (None, None)
+
+
+def test_ages_go_to_the_narrowest_of_the_latest_bands(spark):
+    doses = spark.createDataFrame([("a", 0), ("b", 4), ("c", 7), ("d", 70), ("e", 50), ("f", None)], "record_id string, age int")
+    ages = spark.createDataFrame([(0, 4), (0, 4), (2, None), (2, 5), (2, 9), (60, None), (60, 79)], "age_min int, age_max int")
+    got = {r.record_id: (r.age_min, r.age_max) for r in assign_age_band(doses, ages).collect()}
+    assert got == {"a": (0, 4), "b": (2, 5), "c": (2, 9), "d": (60, 79), "e": (2, None), "f": (None, None)}
+
+
+def test_late_arrivals_count_whole_days(spark):
+    day = dt.date(2023, 12, 1)
+    rows = [(2023, day, "2023-12-31 23:59:59"), (2023, day, "2024-01-01 00:00:00"), (2024, day, "2023-12-01 10:00:00"), (2024, None, "2024-05-01 00:00:00")]
+    cleaned = spark.createDataFrame(rows, "file_year int, dose_date date, at string").selectExpr(
+        "file_year", "dose_date", "to_timestamp(at) ingested_at")
+    got = {(r.file_year, r.dose_year): (r.records, r.late, r.max_delay_days) for r in quality.late_arrivals(cleaned).collect()}
+    assert got == {(2023, 2023): (2, 1, 31), (2024, 2023): (1, 0, 0)}

@@ -26,6 +26,18 @@ FETCH_SCHEMA = "url string, status int, body binary, error string, fetched_at ti
 CHUNK = 8 * 1024 * 1024
 
 
+def pieces(answer) -> Iterator[bytes]:
+    """The body of an open answer, piece by piece. One that ends before its stated length
+    raises, as the HTTP client itself would take it for whole."""
+    size = 0
+    while piece := answer.read(CHUNK):
+        size += len(piece)
+        yield piece
+    stated = answer.headers.get("Content-Length")
+    if stated and size < int(stated):
+        raise ConnectionError(f"the answer ended after {size} of {stated} bytes")
+
+
 def fetch_one(url: str, timeout: float, max_bytes: int | None = None) -> tuple[int | None, bytes | None, str | None]:
     """(status, body, error) of one GET. HTTP errors keep their status and body; a local
     ``file://`` read that succeeds counts as status 200."""
@@ -33,10 +45,7 @@ def fetch_one(url: str, timeout: float, max_bytes: int | None = None) -> tuple[i
         with urllib.request.urlopen(url, timeout=timeout) as resp:
             status = getattr(resp, "status", None) or 200
             parts, size = [], 0
-            while True:
-                piece = resp.read(CHUNK)
-                if not piece:
-                    break
+            for piece in pieces(resp):
                 parts.append(piece)
                 size += len(piece)
                 if max_bytes is not None and size > max_bytes:
@@ -44,7 +53,7 @@ def fetch_one(url: str, timeout: float, max_bytes: int | None = None) -> tuple[i
             return status, b"".join(parts), None
     except urllib.error.HTTPError as err:
         return err.code, err.read(), f"http {err.code}"
-    except Exception as err:  # timeouts, refused connections, bad URLs
+    except Exception as err:  # timeouts, refused or broken connections, bad URLs
         return None, None, f"{type(err).__name__}: {err}"
 
 
