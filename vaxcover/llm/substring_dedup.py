@@ -18,15 +18,10 @@ from pyspark.sql import functions as F
 
 from vaxcover.llm import postings
 from vaxcover.llm.wordhash import Words, chunks, sequences, words_of
-from vaxcover.runtime import checkpointed
 
 #: Words in a seed.
 SEED_WORDS = 5
 
-#: Places in texts, at some 20 bytes each, that may be sent to all tasks at once. With more,
-#: texts are shuffled to meet them.
-BROADCAST_PLACES = 2_000_000
-
 
 def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start of every whole window, the place of its anchor and the hashes of all seeds."""
@@ -73,13 +68,6 @@ def _windows(window: int, buckets: int):
     return work
 
 
-def _sent_if_small(places: DataFrame, column: str) -> DataFrame:
-    """Broadcast lists of places when all of them together are few."""
-    places = checkpointed(places)
-    total = places.agg(F.count("*") + F.coalesce(F.sum(F.size(column)), F.lit(0))).first()[0]
-    return F.broadcast(places) if total <= BROADCAST_PLACES else places
-
-
 def _places(docs: np.ndarray, marks: np.ndarray) -> dict:
     return {"doc_id": docs, "place": marks.astype(np.int32)}
 
@@ -103,7 +91,7 @@ def repeated_runs(documents: DataFrame, window: int = 13) -> DataFrame:
     seeds = documents.mapInArrow(_seeds(window, postings.bucket_count(volume // 25)), postings.PACKED)
     shared = (postings.shared_items(seeds, 5, False, _places, "doc_id long, place int")
               .groupBy("doc_id").agg(F.collect_list("place").alias("anchors")))
-    windows = documents.join(_sent_if_small(shared, "anchors"), "doc_id").mapInArrow(_windows(window, postings.bucket_count(volume // 25)), postings.PACKED)
+    windows = documents.join(shared, "doc_id").mapInArrow(_windows(window, postings.bucket_count(volume // 10)), postings.PACKED)
     return (postings.shared_items(windows, 8, True, _runs, "doc_id long, start int, last int")
             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "last")).alias("runs")))
 
@@ -141,6 +129,6 @@ def without_repeats(documents: DataFrame, window: int = 13) -> DataFrame:
     empty table gives none.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    runs = _sent_if_small(repeated_runs(docs, window), "runs")
-    return docs.join(runs, "doc_id", "left").mapInArrow(
+    # both joins need the texts dealt out by document, so Spark shuffles them once and reads them twice
+    return docs.join(repeated_runs(docs, window), "doc_id", "left").mapInArrow(
         _without(window), "doc_id long, n_words long, n_removed long, kept_text string")
