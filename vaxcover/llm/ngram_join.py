@@ -136,8 +136,8 @@ class SetIndex:
 
     def _add(self, items: np.ndarray, sign: int, counts: np.ndarray) -> None:
         at = np.searchsorted(self.items, items)
-        at = at[at < len(self.items)] if len(self.items) else at[:0]
-        at = at[np.isin(self.items[at], items, assume_unique=False)]
+        inside = at < len(self.items)
+        at = at[inside][self.items[at[inside]] == items[inside]]
         lengths = self.heads[at + 1] - self.heads[at]
         if lengths.sum():
             places = np.repeat(self.heads[at] - np.append(0, np.cumsum(lengths)[:-1]), lengths) + np.arange(lengths.sum())
