@@ -102,10 +102,10 @@ def mixed_sample(documents: DataFrame, targets: dict[str, float | dict] | None =
 
     ``documents`` needs ``doc_id`` (long), ``text``, ``source`` and ``lang``; other columns
     are ignored. ``targets`` are those of ``fitted_rates``; by default each share is lifted
-    by the power 0.7. ``most`` is how far a combination's share may grow; one document in
-    ``most`` is kept on average. Returns ``doc_id``, ``source``, ``lang``, ``topic``,
-    ``n_tokens``, ``probability`` and ``sampled``, one row for each document. The same
-    ``seed`` keeps the same documents. Null sources and languages count as empty strings,
+    by the power 0.7. ``most`` is how far a combination's share may grow. The combination
+    that grows most is kept whole, so no more is dropped than the shares need. Returns
+    ``doc_id``, ``source``, ``lang``, ``topic``, ``n_tokens``, ``probability`` and
+    ``sampled``, one row for each document. The same ``seed`` keeps the same documents. Null sources and languages count as empty strings,
     null texts have no tokens, rows with a null id are left out, and an empty table gives
     none.
     """
@@ -116,6 +116,7 @@ def mixed_sample(documents: DataFrame, targets: dict[str, float | dict] | None =
     with_topics(docs.where("doc_id is not null")).write.parquet(folder)
     rows = spark.read.parquet(folder)
     rates = fitted_rates(rows.groupBy(columns).agg(F.sum("n_tokens").alias("tokens")), targets or dict.fromkeys(columns, 0.7), most)
+    highest = rates.where("tokens > 0").agg(F.max("rate")).first()[0] or 1.0
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 32)) / float(1 << 32)
-    return (rows.join(rates.select(*columns, (F.col("rate") / most).alias("probability")), columns)
+    return (rows.join(rates.select(*columns, F.least(F.col("rate") / highest, F.lit(1.0)).alias("probability")), columns)
             .select("doc_id", *columns, "n_tokens", "probability", (draw < F.col("probability")).alias("sampled")))
