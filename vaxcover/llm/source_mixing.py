@@ -19,8 +19,11 @@ from vaxcover.llm.embedding_dedup import codebook
 from vaxcover.llm.wordhash import Words, chunks, words_of
 from vaxcover.runtime import checkpointed, scratch_dir
 
-#: Documents that the topics are fitted to.
-SAMPLE_DOCUMENTS = 5_000
+#: Documents that say where the topics' centres start.
+START_DOCUMENTS = 5_000
+
+#: Centres that move less than this in a round over all documents are at rest.
+AT_REST = 1e-4
 
 TOPICS = 8
 
@@ -29,6 +32,9 @@ MOST_SWEEPS = 100
 
 _WIDTH = 64
 
+#: Vectors are stored as whole numbers, in which 1 is this.
+_ONE = 1 << 24
+
 
 def vocabulary_vectors(words: Words) -> np.ndarray:
     """How often each text uses words of 64 hashed groups, on a log scale, with length one."""
@@ -38,30 +44,78 @@ def vocabulary_vectors(words: Words) -> np.ndarray:
 
 
 def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, texts, _ in chunks(batches):
-        rows = vocabulary_vectors(words_of(texts, fold_case=True))
-        yield pa.RecordBatch.from_pydict({"vector": pa.array([r.tobytes() for r in rows], pa.binary())})
+    """Each document with its words counted and its vector in whole multiples of 1 / ``_ONE``."""
+    for _, texts, rows in chunks(batches):
+        words = words_of(texts, fold_case=True)
+        vectors = np.rint(vocabulary_vectors(words) * _ONE).astype(np.int32)
+        yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"), "source": rows.column("source"), "lang": rows.column("lang"),
+                                          "n_tokens": np.diff(words.first), "vector": pa.array([v.tobytes() for v in vectors], pa.binary())})
+
+
+def _whole(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.int32).reshape(-1, _WIDTH)
+
+
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((centres ** 2).sum(1) - 2 * (vectors / _ONE) @ centres.T).argmin(1)
+
+
+def _sums(centres: np.ndarray):
+    """Sum of the vectors nearest to each centre, followed by their number."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(centres), _WIDTH + 1), np.int64)
+        for batch in batches:
+            vectors = _whole(batch.column("vector"))
+            nearest = _nearest(vectors, centres)
+            for k in range(len(centres)):
+                own = vectors[nearest == k]
+                total[k] += np.append(own.sum(0, dtype=np.int64), len(own))
+        yield pa.RecordBatch.from_pydict({"total": pa.array([total.tobytes()], pa.binary())})
+    return work
+
+
+def topic_centres(rows: DataFrame, topics: int) -> np.ndarray:
+    """Centres of clusters of the ``vector`` of all ``rows``, moved until they rest.
+
+    A sample only says where they start. Sums of whole numbers are the same in any order,
+    so the same documents give the same centres however they are stored.
+    """
+    some = rows.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(START_DOCUMENTS)
+    start = rows.join(F.broadcast(some), "doc_id", "left_semi").select("vector").limit(START_DOCUMENTS).toArrow()
+    points = _whole(start.column("vector")) / _ONE
+    if not len(points):
+        return np.zeros((1, _WIDTH))
+    centres = codebook(points[np.lexsort(points.T)], min(topics, len(points)))
+    # one task for each core: a round is short, and each task returns a single row
+    vectors = rows.select("vector").coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    moved = np.inf
+    while moved > AT_REST:
+        sums = vectors.mapInArrow(_sums(centres), "total binary").collect()
+        total = sum(np.frombuffer(r.total, np.int64) for r in sums).reshape(-1, _WIDTH + 1)
+        count = total[:, -1:]
+        last, centres = centres, np.where(count > 0, total[:, :-1] / np.maximum(count, 1) / _ONE, centres)
+        moved = np.linalg.norm(centres - last, axis=1).max()
+    return centres
 
 
 def with_topics(documents: DataFrame, topics: int = TOPICS) -> DataFrame:
     """``doc_id``, ``source``, ``lang``, ``topic`` and ``n_tokens`` (words) of each document.
 
-    The topics are fitted to a fixed sample of documents and given to all.
+    The topics are fitted to all documents.
     """
-    some = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-    sample = documents.join(F.broadcast(some), "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_vectors, "vector binary")
-    points = np.array([np.frombuffer(r.vector) for r in sample.limit(SAMPLE_DOCUMENTS).collect()]).reshape(-1, _WIDTH)
-    centres = codebook(points[np.lexsort(points.T)], min(topics, len(points))) if len(points) else np.zeros((1, _WIDTH))
+    spark = documents.sparkSession
+    folder = scratch_dir(spark, "topic-vectors")
+    documents.select("doc_id", "text", "source", "lang").mapInArrow(
+        _vectors, "doc_id long, source string, lang string, n_tokens long, vector binary").write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    centres = topic_centres(rows, topics)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts, rows in chunks(batches):
-            words = words_of(texts, fold_case=True)
-            gap = (centres ** 2).sum(1) - 2 * vocabulary_vectors(words) @ centres.T
-            yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"), "source": rows.column("source"), "lang": rows.column("lang"),
-                                              "topic": gap.argmin(1).astype(np.int32), "n_tokens": np.diff(words.first)})
-
-    return documents.select("doc_id", "text", "source", "lang").mapInArrow(
-        work, "doc_id long, source string, lang string, topic int, n_tokens long")
+        for batch in batches:
+            topic = _nearest(_whole(batch.column("vector")), centres).astype(np.int32)
+            yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in ("doc_id", "source", "lang")} | {"topic": topic, "n_tokens": batch.column("n_tokens")})
+
+    return rows.mapInArrow(work, "doc_id long, source string, lang string, topic int, n_tokens long")
 
 
 def fitted_rates(cells: DataFrame, targets: dict[str, float | dict], most: float) -> DataFrame:
