@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from vaxcover.llm import bpe, token_store
 from vaxcover.llm.embedding_dedup import near_duplicate_vectors
 from vaxcover.llm.html_text import page_texts
+from vaxcover.llm.language_id import word_languages
 from vaxcover.llm.ngram_join import ngram_classes
 from vaxcover.llm.quality_rules import quality_verdicts
 from vaxcover.llm.sharding import shard_by_bytes
@@ -83,3 +84,11 @@ def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """Remove passages of 13 words or more that an earlier document has, with a digest of what is left."""
     found = without_repeats(read_table(spark, root, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Tell every document's language by a model that learned from three in four of them."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    found = word_languages(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
