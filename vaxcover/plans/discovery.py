@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vaxcover.functions.text import slugify as slug_column
 from vaxcover.runtime import Tables, scratch_dir
-from vaxcover.sources import catalog, landing, population
+from vaxcover.sources import catalog, collect, landing, population
+from vaxcover.sources.web import RecordedWeb
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -115,3 +116,11 @@ def population_records(spark: SparkSession, root: str) -> DataFrame:
 
 def population_table(spark: SparkSession, root: str) -> DataFrame:
     return population.population_table(_t(spark, root).population_responses)
+
+
+def ingest_sources(spark: SparkSession, root: str, datasets: DataFrame | None = None, zone_root: str | None = None) -> DataFrame:
+    """Run the ingestion again from the answers that a folder's tables hold, for all of its
+    datasets unless some are given, and return the log of its requests."""
+    t = _t(spark, root)
+    datasets = datasets if datasets is not None else t.catalog_responses.select("dataset_slug", "ano")
+    return collect.ingest_sources(datasets, zone_root or scratch_dir(spark, "ingest"), RecordedWeb(t))

@@ -27,17 +27,27 @@ MONTHLY_CSV_MARKER = "/PNI/csv/"
 _RESOURCE_SCHEMA = "struct<result: struct<resources: array<struct<id: string, name: string, format: string, url: string>>>>"
 
 
+def catalog_url(portal: str = DEFAULT_PORTAL) -> Column:
+    """Address of the catalog answer about ``dataset_slug``."""
+    slug = F.replace(F.url_encode("dataset_slug"), F.lit("+"), F.lit("%20"))
+    return F.concat(F.lit(f"{portal}/api/3/action/package_show?id="), slug)
+
+
+def page_url(portal: str = DEFAULT_PORTAL) -> Column:
+    """Address of the page of ``dataset_slug``."""
+    return F.concat(F.lit(f"{portal}/dataset/"), F.col("dataset_slug"))
+
+
+def population_url(portal: str = DEFAULT_PORTAL) -> Column:
+    """Address of the population estimates of year ``ano``."""
+    return F.concat(F.lit(f"{portal}{POPULATION_PATH}"), F.col("ano").cast("string"))
+
+
 def source_requests(catalog_responses: DataFrame, portal: str = DEFAULT_PORTAL) -> DataFrame:
     """Catalog, dataset-page and population request URLs per (dataset_slug, ano)."""
     pairs = catalog_responses.select("dataset_slug", "ano").distinct()
-    return pairs.select(
-        "dataset_slug", "ano",
-        F.concat(
-            F.lit(f"{portal}/api/3/action/package_show?id="), F.replace(F.url_encode("dataset_slug"), F.lit("+"), F.lit("%20"))
-        ).alias("catalog_url"),
-        F.concat(F.lit(f"{portal}/dataset/"), F.col("dataset_slug")).alias("page_url"),
-        F.concat(F.lit(f"{portal}{POPULATION_PATH}"), F.col("ano").cast("string")).alias("population_url"),
-    )
+    return pairs.select("dataset_slug", "ano", catalog_url(portal).alias("catalog_url"), page_url(portal).alias("page_url"),
+                        population_url(portal).alias("population_url"))
 
 
 def _latest_flag(partition: str, *order: Column) -> Column:

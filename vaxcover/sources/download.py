@@ -1,4 +1,4 @@
-"""Downloads of files of any size, straight to storage.
+"""Downloads of files of any size, straight to storage, and their move to where they belong.
 
 A body goes to its place in pieces, so no task ever holds a whole file and files may be larger
 than a table's binary value. A file appears under its key once it is complete.
@@ -7,6 +7,7 @@ than a table's binary value. A file appears under its key once it is complete.
 from __future__ import annotations
 
 import hashlib
+import urllib.error
 import urllib.request
 import uuid
 from collections.abc import Iterator
@@ -78,3 +79,57 @@ def download_dose_files(keyed: DataFrame, root: str, timeout: float = 300.0, par
     path = f"{root.rstrip('/')}/_manifests/pni_downloads"
     saved.write.mode("overwrite").parquet(path)
     return keyed.sparkSession.read.parquet(path)
+
+
+def _arrivals(root: str, timeout: float):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for url, key in zip(pdf["url"], pdf["key"], strict=True):
+                status, saved = None, (None, None)
+                try:
+                    saved, status = save_url(url, root, key, timeout), 200
+                except urllib.error.HTTPError as err:
+                    status = err.code
+                except Exception:  # timeouts, broken connections, bad addresses
+                    status = None
+                yield pd.DataFrame([(url, status, *saved)], columns=["url", "status", "sha256", "size"]).astype(object)
+
+    return run
+
+
+def save_urls(urls: DataFrame, root: str, timeout: float = 300.0, partitions: int = 32) -> DataFrame:
+    """Download each ``url`` to ``root/<key>``; return ``url``, ``status`` (null without an
+    answer), ``sha256`` and ``size`` (null unless it was stored whole)."""
+    return urls.repartition(partitions, "url").mapInPandas(_arrivals(root, timeout), "url string, status int, sha256 string, size long")
+
+
+def _copy(files: storage.FileSystem, source: str, target: str) -> None:
+    part = f"{target}.{uuid.uuid4().hex}.tmp"
+    with files.open_input_stream(source) as whole, files.open_output_stream(part) as out:
+        while piece := whole.read(8 << 20):
+            out.write(piece)
+    files.move(part, target)
+
+
+def _mover(root: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        files, base = storage.FileSystem.from_uri(root)
+        for pdf in batches:
+            for key, targets in zip(pdf["key"], pdf["object_keys"], strict=True):
+                source = f"{base.rstrip('/')}/{key}"
+                if files.get_file_info(source).type == storage.FileType.File:  # else an earlier attempt of this task moved it
+                    targets = [f"{base.rstrip('/')}/{t}" for t in targets]
+                    for target in targets:
+                        files.create_dir(target.rsplit("/", 1)[0], recursive=True)
+                    for target in targets[1:]:
+                        _copy(files, source, target)
+                    files.move(source, targets[0])
+            yield pdf[["key"]]
+
+    return run
+
+
+def place_files(moves: DataFrame, root: str) -> None:
+    """Move each downloaded ``root/<key>`` to all of its ``object_keys`` (one at least). A file
+    appears under its final key only once it is whole."""
+    moves.mapInPandas(_mover(root), "key string").agg(F.count(F.lit(1))).collect()
