@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vaxcover.llm.bpe import byte_symbols
-from vaxcover.llm.wordhash import chunks
+from vaxcover.llm.wordhash import WHITE_SPACE, chunks, hashed, word_bytes
 
 #: ORC settings: what readers can skip by, and how finely.
 ORC_OPTIONS = {
@@ -76,6 +76,49 @@ class WordCoder:
         return found
 
 
+class CorpusCoder:
+    """Ids of whole texts. Each word is known by its hash and encoded once; texts are then put
+    together by indexing one array of ids."""
+
+    def __init__(self, vocabulary: str):
+        self.coder = WordCoder(vocabulary)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        found = self.coder.encode(words)
+        ids = [found[w] for w in words]
+        known, number = np.append(self.known, hashes), np.append(self.number, len(self.ends) - 1 + np.arange(len(words)))
+        order = np.argsort(known, kind="stable")
+        self.known, self.number = known[order], number[order]
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(i) // 4 for i in ids], dtype=np.int64))
+        self.ids = np.append(self.ids, np.frombuffer(b"".join(ids), np.int32))
+
+    def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
+        """Ids of each text, with ``end_id`` behind them."""
+        data, heads, first = word_bytes(texts, WHITE_SPACE)
+        hashes, sample, word = np.unique(hashed(data, heads, False), return_index=True, return_inverse=True)
+        if len(self.known) > KEPT_WORDS:
+            self._forget()
+        new = ~np.isin(hashes, self.known, assume_unique=True)
+        whole, ends = data.tobytes(), np.append(heads[1:], len(data))
+        self._learn(hashes[new], [whole[heads[i]:ends[i]] for i in sample[new]])
+        number = self.number[np.searchsorted(self.known, hashes)][word]
+        sizes = self.ends[number + 1] - self.ends[number]
+        until = np.append(0, np.cumsum(sizes))
+        source = np.arange(until[-1]) + np.repeat(self.ends[number] - until[:-1], sizes)
+        # one more id behind each text
+        text_ends = until[first] + np.arange(len(first))
+        out = np.full(text_ends[-1], end_id, np.int32)
+        inside = np.ones(len(out), bool)
+        inside[text_ends[1:] - 1] = False
+        out[inside] = self.ids[source]
+        return pa.ListArray.from_arrays(pa.array(text_ends.astype(np.int32)), pa.array(out))
+
+
 def write_tokens(documents: DataFrame, vocabulary: str, end_id: int, path: str) -> None:
     """Encode every whole text, append ``end_id`` and write ORC files in ascending ``doc_id``.
 
@@ -87,18 +130,9 @@ def write_tokens(documents: DataFrame, vocabulary: str, end_id: int, path: str)
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark keeps the cores busy already; threads of the library's own only take memory
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        coder = WordCoder(vocabulary)
-        known: dict[bytes, list[int]] = {}
+        coder = CorpusCoder(vocabulary)
         for _, texts, rows in chunks(batches):
-            split = [(t or "").encode().split() for t in texts.to_pylist()]
-            if len(known) > KEPT_WORDS:
-                known.clear()
-            known.update(coder.encode(list({w for words in split for w in words} - known.keys())))
-            end = np.array([end_id], np.int32).tobytes()
-            ids = [b"".join(map(known.__getitem__, words)) + end for words in split]
-            ends = np.append(0, np.cumsum([len(x) // 4 for x in ids])).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
-            yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"), "token_ids": lists})
+            yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"), "token_ids": coder.encode(texts, end_id)})
 
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     (docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
