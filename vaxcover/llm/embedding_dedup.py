@@ -22,6 +22,9 @@ from vaxcover.runtime import checkpointed
 #: Vectors that the codebooks are fitted to, and on which the number of visits is set.
 SAMPLE_VECTORS = 20_000
 
+#: Lengths of vectors, those of the largest labels first, that get codebooks of their own.
+LENGTHS = 10
+
 #: Vectors of one label in a cell, about.
 CELL_VECTORS = 1_000
 
@@ -69,10 +72,15 @@ def visits_for_recall(sample: np.ndarray, books: tuple[np.ndarray, np.ndarray],
     aside -= (aside * some).sum(1)[:, None] * some
     aside /= np.linalg.norm(aside, axis=1)[:, None]
     near = cosine * some + np.sqrt(1 - cosine ** 2) * aside
-    cells = len(books[0]) ** 2
-    home = nearest_cells(near, books, 1)[:, 0]
-    place = (nearest_cells(some, books, cells) == home[:, None]).argmax(1)
-    return int(np.quantile(place, recall, method="higher")) + 1
+    half = some.shape[1] // 2
+    first, second = _distances(some[:, :half], books[0]), _distances(some[:, half:], books[1])
+    left, right = np.divmod(nearest_cells(near, books, 1)[:, 0], len(books[0]))
+    row = np.arange(len(some))
+    home = first[row, left] + second[row, right]
+    # cells nearer than the neighbour's home, counted for each centre of the first half
+    second.sort(axis=1)
+    place = [np.searchsorted(s, h - f).sum() for f, s, h in zip(first, second, home, strict=True)]
+    return min(len(books[0]) ** 2, int(np.quantile(place, recall, method="higher")) + 1)
 
 
 def unit_vectors(column: pa.Array) -> np.ndarray:
@@ -82,14 +90,32 @@ def unit_vectors(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1)[:, None]
 
 
-def _place(books: tuple[np.ndarray, np.ndarray], visits: int):
-    """A row for each cell that a vector visits; the first is its home."""
+def same_lengths(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch, vectors of each length apart."""
+    lengths = pa.compute.list_value_length(batch.column("embedding")).to_numpy(zero_copy_only=False)
+    for length in np.unique(lengths):
+        yield batch.filter(pa.array(lengths == length))
+
+
+def fitted_grid(sample: np.ndarray, largest: int, cosine: float, recall: float) -> tuple[tuple[np.ndarray, np.ndarray], int]:
+    """Codebooks for the two halves of vectors, and how many cells to visit; ``largest`` is the
+    number of vectors of the most frequent label."""
+    size, half = int(min(len(sample), 1_000, max(2, np.sqrt(largest / CELL_VECTORS)))), sample.shape[1] // 2
+    books = codebook(sample[:, :half], size), codebook(sample[:, half:], size)
+    return books, visits_for_recall(sample, books, cosine, recall)
+
+
+def _place(grids: dict[int, tuple[tuple[np.ndarray, np.ndarray], int]]):
+    """A row for each cell that a vector visits; the first is its home.
+
+    ``grids`` has the codebooks and the number of visits for each length of vectors. Vectors
+    of other lengths share one cell.
+    """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (part for whole in batches for part in same_lengths(whole)):
             vectors = unit_vectors(batch.column("embedding"))
-            cells = nearest_cells(vectors, books, visits)
+            grid = grids.get(vectors.shape[1])
+            cells = nearest_cells(vectors, *grid) if grid else np.zeros((len(vectors), 1), np.int32)
             row = np.repeat(np.arange(len(cells)), cells.shape[1])
             take = pa.array(row)
             yield pa.RecordBatch.from_pydict({
@@ -146,33 +172,30 @@ def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.93, recall:
     other columns are ignored. Returns ``vec_id``, ``n_links`` (vectors linked directly),
     ``component_id`` (smallest id that links reach) and ``kept`` (whether that is itself).
     No link is below ``cosine``; ``recall`` is the least share of true links to look for.
-    Vectors without a label, and those that are null, zero, of another length than most or
-    hold null or non-finite values, link with nothing. Rows with a null id are left out.
+    Vectors of different lengths are never compared. Vectors without a label, and those that
+    are null, zero or hold null or non-finite values, link with nothing. Rows with a null id
+    are left out.
     Equal vectors are one while searching, and count as many. An empty table gives none.
     """
     vectors = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("string").alias("label"),
                                 F.col("embedding").cast("array<double>").alias("embedding")).where("vec_id is not null")
     sound = vectors.where("label is not null and forall(embedding, x -> x is not null and abs(x) < double('infinity')) "
                           "and exists(embedding, x -> x <> 0)")
-    usual = sound.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    if usual is None:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    sound = sound.where(F.size("embedding") == usual.width)
+    sound = sound.withColumn("label", F.concat_ws(":", F.size("embedding"), "label"))
 
     same = ["label", "mark", "check"]
     marked = sound.withColumns({"mark": F.xxhash64("embedding"), "check": F.xxhash64(F.lit(1), "embedding")})
     groups = checkpointed(marked.groupBy(same).agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")))
     single = sound.join(groups.select(F.col("first_id").alias("vec_id"), "copies"), "vec_id").dropDuplicates(["vec_id"])
 
-    sample = single.select("embedding").orderBy(F.xxhash64("vec_id")).limit(SAMPLE_VECTORS).toArrow().column(0)
-    sample = unit_vectors(sample)
-    largest = groups.groupBy("label").count().agg(F.max("count")).first()[0]
-    size = int(min(len(sample), 1_000, max(2, np.sqrt(largest / CELL_VECTORS))))
-    half = sample.shape[1] // 2
-    books = codebook(sample[:, :half], size), codebook(sample[:, half:], size)
-    visits = visits_for_recall(sample, books, cosine, recall)
+    width = F.substring_index("label", ":", 1).cast("int")
+    sizes = groups.groupBy("label").count().groupBy(width.alias("width")).agg(F.max("count").alias("largest")).orderBy(F.desc("largest"), "width").limit(LENGTHS)
+    grids = {}
+    for length, largest in sizes.where(F.col("width") > 1).collect():
+        sample = single.where(F.size("embedding") == length).select("embedding").orderBy(F.xxhash64("vec_id")).limit(SAMPLE_VECTORS).toArrow()
+        grids[length] = fitted_grid(unit_vectors(sample.column(0)), largest, cosine, recall)
 
-    placed = single.mapInArrow(_place(books, visits), "vec_id long, label string, copies long, cell int, home int, visits binary, vector binary")
+    placed = single.mapInArrow(_place(grids), "vec_id long, label string, copies long, cell int, home int, visits binary, vector binary")
     counts = placed.groupBy("label", "cell").agg(
         F.ceil(F.count_if(F.col("home") == F.col("cell")) / BLOCK_VECTORS).cast("int").alias("blocks"),
         F.ceil(F.count("*") / (4 * BLOCK_VECTORS)).cast("int").alias("turns")).where("blocks > 0")
