@@ -1,9 +1,10 @@
 """Main text of web pages, by two passes over their blocks.
 
-The first pass decides what is clear: parts that the markup names as menus, adverts or
-comments go, blocks that are mostly links go, and long blocks stay if they lie in the
-article or, on pages that mark none, have enough stop words. Short blocks are left open. The
-second pass gives each of them the label of the nearest decided neighbour.
+The first pass decides what is clear: long blocks with many stop words and few links are main
+text, and blocks that are mostly links are not. Others, most of them short, are left open, and
+the second pass gives each the label of the nearest decided neighbour. Markup gives hints that
+the text has to bear out: names such as ``sidebar`` count unless nothing would be left, and an
+``article`` counts if it holds most of the main text.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ replies share sharing social related recommended newsletter subscribe subscripti
 search pagination pager toolbar tags
 """.split())
 
+#: Words in front of such a name that say the element only has or lacks such a part.
+ABOUT_PARTS = frozenset("has with without no show hide is".split())
+
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset("""
 address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1
@@ -48,60 +52,82 @@ HOLDERS = ASIDE | frozenset("article main header div section ul ol dl table figu
 #: Elements without content.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-LONG_WORDS = 12
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+#: Words of a block whose stop words can be judged, and their least share in main text.
+LONG_WORDS, DENSE = 12, 0.15
+
+#: Least share of stop words on a page in one of the languages that the list covers.
+LISTED = 0.08
 
 
 @dataclass
 class Block:
     text: str
     link_share: float
+    named: bool
     in_article: bool
+    heading: bool
+
+    def __post_init__(self):
+        words = self.text.split()
+        self.words = len(words)
+        self.stops = sum(w.strip(".,;:!?\"'()").lower() in STOP_WORDS for w in words)
+
+
+def named_aside(value: str) -> bool:
+    """Whether a class, id or role names a part that isn't the article."""
+    names = ([w for w in re.split(r"[^a-z]+", name) if w] for name in value.lower().split())
+    return any(words and words[0] not in ABOUT_PARTS and not ASIDE_NAMES.isdisjoint(words) for words in names)
 
 
 class PageReader(HTMLParser):
-    """Collects the blocks of a page that the markup doesn't name as something else."""
+    """Collects the blocks of a page, but for elements that never hold an article."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # element, whether it is set aside, whether in the article
+        # element, whether it is left out, whether a name sets it aside, whether it is in an article
+        self.open: list[tuple[str, bool, bool, bool]] = []
         self.pieces: list[str] = []
         self.linked = 0
         self.links = 0
+        self.heading = False
         self.blocks: list[Block] = []
 
-    def _state(self) -> tuple[bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False)
+    def _state(self) -> tuple[bool, bool, bool]:
+        return self.open[-1][1:] if self.open else (False, False, False)
 
     def end_block(self) -> None:
         """Keep the text since the last block as one block."""
         text = " ".join("".join(self.pieces).split())
         if text:
-            self.blocks.append(Block(text, self.linked / len(text), self._state()[1]))
+            self.blocks.append(Block(text, self.linked / len(text), *self._state()[1:], self.heading))
         self.pieces, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_block()
-            self.links = 0
+            self.links, self.heading = 0, tag in HEADINGS
         elif tag in {"br", "td", "th"}:
             self.pieces.append(" ")
         elif tag == "a":
             self.links += 1
         if tag not in HOLDERS or tag in EMPTY:
             return
-        aside, article = self._state()
-        named = {w for key, value in attrs if key in {"class", "id", "role"} for w in re.split(r"[^a-z]+", (value or "").lower())}
+        left_out, named, article = self._state()
         hidden = any(key == "hidden" or (key == "aria-hidden" and value == "true") or (key == "style" and "display:none" in (value or "").replace(" ", ""))
                      for key, value in attrs)
-        own = tag in ASIDE or hidden or bool(named & ASIDE_NAMES) or (not article and (tag == "header" or "header" in named))
-        if tag in {"article", "main"} and not own and not aside:
-            article = True
-        self.open.append((tag, aside or own, article))
+        left_out = left_out or tag in ASIDE or hidden or (tag == "header" and not article)
+        if tag in {"article", "main"}:
+            article = not named
+        else:
+            named = named or any(key in {"class", "id", "role"} and named_aside(value or "") for key, value in attrs)
+        self.open.append((tag, left_out, named, article))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_block()
-            self.links = 0
+            self.links, self.heading = 0, False
         elif tag == "a":
             self.links = max(0, self.links - 1)
         for k in range(len(self.open) - 1, -1, -1) if tag in HOLDERS else ():
@@ -118,38 +144,67 @@ class PageReader(HTMLParser):
                 self.linked += len(" ".join(data.split()))
 
 
-def first_pass(block: Block, has_article: bool) -> bool | None:
-    """Whether a block is main text, or None if it is too short to tell."""
-    words = block.text.split()
-    if block.link_share > 0.5 or (has_article and not block.in_article):
-        return False
-    if len(words) < LONG_WORDS:
-        return None
-    stops = sum(w.strip(".,;:!?\"'()").lower() in STOP_WORDS for w in words)
-    return block.in_article or stops >= 0.15 * len(words)
+def first_pass(blocks: list[Block]) -> list[bool | None]:
+    """Whether each block is main text; None where that isn't clear."""
+    # a page in a language without listed stop words is judged by length and links alone
+    listed = sum(b.stops for b in blocks) >= LISTED * sum(b.words for b in blocks)
+    labels: list[bool | None] = []
+    for b in blocks:
+        clear = b.words >= LONG_WORDS and (b.stops >= DENSE * b.words or not listed)
+        labels.append(None if b.heading else False if b.link_share > 0.5 else clear or None)
+    return labels
+
+
+def second_pass(blocks: list[Block], labels: list[bool | None], in_article: bool) -> list[bool]:
+    """Labels for all blocks: open ones take that of the nearest decided neighbour.
+
+    A heading belongs to what follows it. Within an article, lists of links say nothing about
+    text without links. Of two neighbours equally near, main text wins, and a page on which
+    nothing is clear is all text.
+    """
+    def nearest(order: range, links: bool) -> list[tuple[int, bool] | None]:
+        found, last = [None] * len(blocks), None
+        for i in order:
+            found[i] = last and (abs(i - last[0]), last[1])
+            if labels[i] or (links and labels[i] is False):
+                last = (i, labels[i])
+        return found
+
+    ahead, behind = range(len(blocks) - 1, -1, -1), range(len(blocks))
+    near = {links: (nearest(behind, links), nearest(ahead, links)) for links in (False, True)}
+    out = []
+    for i, (block, label) in enumerate(zip(blocks, labels, strict=True)):
+        before, after = (side[i] for side in near[block.heading or block.link_share > 0 or not in_article])
+        if label is None and block.heading and after:
+            label = after[1]
+        elif label is None:
+            sides = [x for x in (before, after) if x]
+            least = min((d for d, _ in sides), default=0)
+            label = any(x for d, x in sides if d == least) or not sides
+        out.append(label)
+    return out
 
 
 def main_text(html: str | None) -> str:
     """The article of a page, one line for each block."""
+    html = html or ""
+    # behind the last ">" no tag can end; what begins there like one is no text
+    end = html.rfind(">") + 1
     reader = PageReader()
-    reader.feed(html or "")
+    reader.feed(html[:end] + html[end:].partition("<")[0])
     reader.close()
     reader.end_block()
-    has_article = any(b.in_article for b in reader.blocks)
-    labels = [first_pass(b, has_article) for b in reader.blocks]
-    decided = [i for i, x in enumerate(labels) if x is not None and reader.blocks[i].in_article == has_article]
-    after, kept = 0, []
-    for i, (block, label) in enumerate(zip(reader.blocks, labels, strict=True)):
-        if label is None:
-            while after < len(decided) and decided[after] < i:
-                after += 1
-            near = decided[max(0, after - 1):after + 1]
-            least = min((abs(i - j) for j in near), default=0)
-            # of two neighbours equally near, main text wins; a page of short blocks is all text
-            label = any(labels[j] for j in near if abs(i - j) == least) if near else True
-        if label:
-            kept.append(block.text)
-    return "\n".join(kept)
+    blocks = [b for b in reader.blocks if not b.named]
+    labels = first_pass(blocks)
+    if not any(labels) and sum(b.words for b in reader.blocks) > 4 * sum(b.words for b in blocks) and any(every := first_pass(reader.blocks)):
+        blocks, labels = reader.blocks, every  # the text lies where a name sets it aside
+    clear = sum(b.words for b, x in zip(blocks, labels, strict=True) if x)
+    inside = sum(b.words for b, x in zip(blocks, labels, strict=True) if x and b.in_article)
+    in_article = any(b.in_article for b in blocks) and 2 * inside >= clear
+    if in_article:
+        labels = [x for b, x in zip(blocks, labels, strict=True) if b.in_article]
+        blocks = [b for b in blocks if b.in_article]
+    return "\n".join(b.text for b, x in zip(blocks, second_pass(blocks, labels, in_article), strict=True) if x)
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -157,8 +212,9 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored. Returns
     ``page_id``, ``url``, ``text`` and ``n_chars``. White space within a block becomes one
-    space. Null and empty pages, and those without an article, have an empty text. Nulls in
-    the other columns stay, and repeated rows each give a row.
+    space. Null and empty pages, and those without an article, have an empty text. A tag that
+    the page breaks off is no text. Nulls in the other columns stay, and repeated rows each
+    give a row.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
