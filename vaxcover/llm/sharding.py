@@ -50,7 +50,8 @@ def _by_shard(values: dict[int, Column | int | float]) -> Column:
 def _medians(rows: DataFrame, axis: dict[int, str], target: dict[int, float], leaf: float) -> dict[int, int]:
     """The key at which each shard is cut so that ``target`` bytes lie below it.
 
-    Equal texts are parted only if together they weigh more than a twentieth of a leaf.
+    Equal texts are parted only if together they weigh more than a tenth of that, so that
+    the shares of the leaves below stay near equal.
     """
     rows = rows.withColumn("key", _by_shard({s: F.col(a) for s, a in axis.items()}))
     open_, below, prefix, cuts = set(axis), dict.fromkeys(axis, 0), dict.fromkeys(axis, 0), {}
@@ -63,7 +64,7 @@ def _medians(rows: DataFrame, axis: dict[int, str], target: dict[int, float], le
         met = bins.groupBy("shard").agg(F.min_by(F.struct("bin", "weight", "upto"), F.when(F.col("upto") >= wanted, F.col("bin"))).alias("b"))
         for shard, (bin_, weight, upto) in met.collect():  # one row for each shard
             upto += below[shard]
-            if level == _DIGITS - 1 or weight <= leaf * (0.05 if level >= 2 else 0.002):
+            if level == _DIGITS - 1 or weight <= (0.1 * target[shard] if level >= 2 else 0.002 * leaf):
                 nearer = upto - target[shard] < target[shard] - (upto - weight)
                 cuts[shard] = (bin_ + nearer) << shift
                 open_.discard(shard)

@@ -9,6 +9,7 @@ earlier document also has are kept. Overlapping ones merge into maximal repeats.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,9 @@ from vaxcover.llm.wordhash import Words, chunks, sequences, words_of
 SEED_WORDS = 5
 
 
+_WORD = re.compile(rb"[^\x20\x09-\x0d]+")
+
+
 def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start of every whole window, the place of its anchor and the hashes of all seeds."""
     seeds = sequences(words.hashes, SEED_WORDS)
@@ -96,13 +100,30 @@ def repeated_runs(documents: DataFrame, window: int = 13) -> DataFrame:
             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "last")).alias("runs")))
 
 
-def _without(window: int):
+def spaced_out(text: bytes, gone: np.ndarray) -> bytes:
+    """``text`` without the words marked in ``gone``, its other white space as it was. Of the
+    gaps before and behind a cut, the one with more line breaks stays."""
+    gaps = _WORD.split(text)
+    words = _WORD.findall(text)
+    out, gap = [], gaps[0]
+    for word, cut, after in zip(words, gone, gaps[1:], strict=True):
+        if cut:
+            gap = max(gap, after, key=lambda g: (g.count(b"\n"), len(g)))
+        else:
+            out += [gap, word]
+            gap = after
+    return b"".join([*out, gap]) if out else b""
+
+
+def _without(window: int, keep_space: bool):
     """Drop the words that runs cover and say what is left."""
     def cut(text: str | None, runs: list[dict] | None) -> tuple[int, int, str]:
         words = (text or "").encode().split()
         gone = np.zeros(len(words), bool)
         for run in runs or ():
             gone[run["start"]:run["last"] + window] = True
+        if keep_space:
+            return len(words), int(gone.sum()), spaced_out(text.encode(), gone).decode() if runs else text or ""
         kept = [w for w, g in zip(words, gone, strict=True) if not g] if runs else words
         return len(words), int(gone.sum()), b" ".join(kept).decode()
 
@@ -117,7 +138,7 @@ def _without(window: int):
     return work
 
 
-def without_repeats(documents: DataFrame, window: int = 13) -> DataFrame:
+def without_repeats(documents: DataFrame, window: int = 13, keep_space: bool = False) -> DataFrame:
     """Remove each word covered by ``window`` words in a row that also start in a document
     with a smaller ``doc_id``.
 
@@ -125,10 +146,10 @@ def without_repeats(documents: DataFrame, window: int = 13) -> DataFrame:
     runs without ASCII white space, compared as they are. All windows are judged on the
     input, so the first document of each passage keeps it. Repeats inside one document stay.
     Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept_text``, the words left joined
-    by one space. Null and empty texts have no words; rows with a null id are left out; an
-    empty table gives none.
+    by one space, or by the white space they had with ``keep_space``. Null and empty texts have
+    no words; rows with a null id are left out; an empty table gives none.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     # both joins need the texts dealt out by document, so Spark shuffles them once and reads them twice
     return docs.join(repeated_runs(docs, window), "doc_id", "left").mapInArrow(
-        _without(window), "doc_id long, n_words long, n_removed long, kept_text string")
+        _without(window, keep_space), "doc_id long, n_words long, n_removed long, kept_text string")
