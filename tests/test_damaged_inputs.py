@@ -44,7 +44,7 @@ def test_damaged_members_are_reported(spark):
                      (1, "LEIAME.txt"): (True, False), (1, "doses.csv"): (False, True)}
 
 
-@pytest.mark.parametrize("body, error", [('[{"a":"1"}] x', "invalid"), ('[{"a":"1"}, null]', "invalid"), (' [{"a":"1"}]\n', None), ("[]", "empty")])
+@pytest.mark.parametrize("body, error", [('[{"a":"1"}] x', "invalid"), ('[{"a":"1"}] [x]', "invalid"), ('[{"a":"1"}], [1]', "invalid"), ('[{"a":"1"}, null]', "invalid"), (' [{"a":"1"}]\n', None), ("[]", "empty")])
 def test_population_answers_are_checked_whole(spark, body, error):
     data = spark.createDataFrame([(1, 2024, 200, body, datetime(2024, 1, 1))], "response_id long, ano int, status int, body string, fetched_at timestamp")
     assert {r.error for r in population_records(data).collect()} == {error}
@@ -52,6 +52,6 @@ def test_population_answers_are_checked_whole(spark, body, error):
 
 def test_catalog_answers_are_checked_whole(spark):
     good = '{"success": true, "result": {"resources": []}}'
-    rows = [(i, "s", 2024, 200, b, datetime(2024, 1, 1 + i)) for i, b in enumerate([good, good + "<html>", good + "\n"])]
+    rows = [(i, "s", 2024, 200, b, datetime(2024, 1, 1 + i)) for i, b in enumerate([good, good + "<html>", good + "\n", good + " " + good, good + "," + good])]
     data = spark.createDataFrame(rows, "response_id long, dataset_slug string, ano int, status int, body string, fetched_at timestamp")
-    assert [r.route for r in route_catalog_responses(data).orderBy("response_id").collect()] == ["api", "error", "api"]
+    assert [r.route for r in route_catalog_responses(data).orderBy("response_id").collect()] == ["api", "error", "api", "error", "error"]

@@ -46,6 +46,31 @@ def test_a_replay_touches_no_file_and_a_correction_can_empty_a_year(spark, clean
     assert found.where((F.col("ano") == year) & F.col("reject_reason").isNull()).count() == 0
 
 
+def test_one_late_record_rewrites_one_bucket_and_reads_no_other(spark, cleaned, scratch, monkeypatch):
+    monkeypatch.setattr(store, "BUCKET_RECORDS", cleaned.count() // 5 // 8)
+    store.write_trusted(cleaned, scratch)
+    assert store.bucket_count(spark, scratch) >= 8
+    before = _files(scratch)
+    # the record's earlier version lies in another year
+    old = cleaned.where("reject_reason is null and ano = 2022").limit(1)
+    late = checkpointed(old.withColumn("ano", F.lit(2021)).withColumn("version", F.col("version").withField("ingested_at", F.lit("2099-01-01").cast("timestamp"))))
+    own = late.select(store._bucket(store.bucket_count(spark, scratch))).first()[0]
+    for path in before:  # a table whose other buckets can't be read must do
+        if "/doses" in path and "layout" not in path and f"bucket={own}/" not in path:
+            os.chmod(path, 0)
+            os.rename(path, f"{path}.away")
+    assert store.merge_batch(spark, late, scratch) == [2021, 2022]
+    for path in before:
+        if os.path.exists(f"{path}.away"):
+            os.rename(f"{path}.away", path)
+            os.chmod(path, 0o644)
+    after = _files(scratch)
+    changed = {os.path.dirname(p).split("/trusted/")[1] for p in before.keys() ^ after.keys()}
+    assert changed == {f"doses/ano={y}/bucket={own}" for y in (2021, 2022)}
+    found = store.read_trusted(spark, scratch)
+    assert found.count() == cleaned.count() and found.where(F.col("record_id") == late.first().record_id).first().ano == 2021
+
+
 def test_one_large_year_is_written_by_several_tasks(spark, cleaned, scratch):
     # small sizes stand in for a year too large for one task, read by several
     small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.files.maxPartitionBytes": "32k",
@@ -57,4 +82,4 @@ def test_one_large_year_is_written_by_several_tasks(spark, cleaned, scratch):
     finally:
         for key in small:
             spark.conf.unset(key)
-    assert len(_files(f"{scratch}/trusted/doses/ano=2024")) > 1
+    assert len(_files(f"{scratch}/trusted/doses/ano=2024/bucket=0")) > 1

@@ -129,3 +129,9 @@ def url_extension(url: Column | str, default: str = ".csv") -> Column:
     return F.when(segment.contains("."), F.concat(F.lit("."), F.substring_index(segment, ".", -1))).otherwise(
         F.lit(default)
     )
+
+
+def whole_json(text: Column | str) -> Column:
+    """Whether a text is one JSON value and nothing else. The parser itself ignores what
+    follows a value, but not what stands between it and another element of a list."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), col_of(text), F.lit(",1]"))) == 2, F.lit(False))

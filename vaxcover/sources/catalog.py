@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaxcover.functions.text import html_unescape, month_number, slugify, trim_ws, url_extension, url_origin
+from vaxcover.functions.text import html_unescape, month_number, slugify, trim_ws, url_extension, url_origin, whole_json
 
 DEFAULT_PORTAL = "https://dados.saude.example"
 # Population request: table 6579, municipal level n6, variable 9324, one period.
@@ -56,8 +56,7 @@ def _latest_flag(partition: str, *order: Column) -> Column:
 
 def route_catalog_responses(catalog_responses: DataFrame) -> DataFrame:
     """Route each answer to 'api', 'scrape' or 'error', with its resource count and latest flag."""
-    text = F.regexp_replace("body", r"^\s+|\s+$", "")  # the parser ignores what follows the object
-    body_ok = text.startswith("{") & text.endswith("}")
+    body_ok = whole_json("body") & F.ltrim("body").startswith("{")
     success = F.from_json("body", "struct<success: boolean>").getField("success")
     ok = F.col("status").between(200, 399)
     route = (

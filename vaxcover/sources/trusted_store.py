@@ -1,10 +1,13 @@
-"""The stored trusted dose table: accepted rows and a quarantine of rejects, by year.
+"""The stored trusted dose table: accepted rows and a quarantine of rejects.
 
-Both tables carry each record's ``version`` key, so a merge can tell whether an
-incoming version is newer than the stored one without the raw rows. A merge
-rewrites only the year partitions that hold a changed record (its old and new
-years), staging the new contents first, so a stop at any point followed by a
-rerun leaves the same result.
+Rows lie by year, and within a year in buckets by a hash of their record id. So the id alone
+tells where earlier versions of a record can be, whatever year they were given: a merge reads
+the buckets of its ids and rewrites only those of a year that hold a changed record. One late
+record costs one bucket, not a year and not a search through the table. New contents are
+staged first, so a stop at any point followed by a rerun leaves the same result.
+
+Both tables carry each record's ``version`` key, so a merge can tell whether an incoming
+version is newer than the stored one without the raw rows.
 """
 
 from __future__ import annotations
@@ -19,6 +22,9 @@ STORED_COLUMNS = [*cleaning.TRUSTED_COLUMNS, "version"]
 ACCEPTED = "doses"
 QUARANTINE = "doses_quarantine"
 
+#: Records in a bucket of one year, about, when a table is first written.
+BUCKET_RECORDS = 1_000_000
+
 
 def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/trusted/{table}"
@@ -30,14 +36,41 @@ def clean_batch(rows: DataFrame, lookups: cleaning.CleaningLookups) -> DataFrame
     return cleaning.clean_rows(latest, lookups).select(*STORED_COLUMNS)
 
 
-def _write(df: DataFrame, path: str) -> None:
+def bucket_count(spark: SparkSession, root: str, records: int = 0) -> int:
+    """Buckets of each year in the tables below ``root``. The first call settles it for
+    tables of about ``records`` rows; it then stays, as it says where each record lies."""
+    path = table_path(root, "doses_layout")
+    if not _exists(spark, f"{path}/_SUCCESS"):
+        years = 5  # tables hold several years; more buckets than needed do little harm
+        spark.range(1).select(F.lit(max(1, records // years // BUCKET_RECORDS)).alias("buckets")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).first().buckets
+
+
+def _bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64("record_id"), F.lit(buckets)).cast("int")
+
+
+def _write(df: DataFrame, path: str, buckets: int) -> None:
     (
-        df.select(*STORED_COLUMNS).hint("rebalance", "ano")  # a year of many rows is written by many tasks
+        df.select(*STORED_COLUMNS, _bucket(buckets).alias("bucket")).hint("rebalance", "ano", "bucket")  # large ones are written by many tasks
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ano").parquet(path)
+        .partitionBy("ano", "bucket").parquet(path)
     )
 
 
+def _places(rows: DataFrame) -> set[tuple[int, int]]:
+    """Year and bucket of some rows: as many as there are folders, at most."""
+    return {(r.ano, r.bucket) for r in rows.select("ano", "bucket").distinct().collect()}
+
+
+def _within(places: set[tuple[int, int]]) -> F.Column:
+    """Condition on the folders, so that no other is read."""
+    found = F.lit(False)
+    for ano in {a for a, _ in places}:
+        found |= F.col("ano").eqNullSafe(ano) & F.col("bucket").isin([b for a, b in places if a == ano])
+    return found
+
+
 def write_trusted(cleaned: DataFrame, root: str) -> None:
     """Write accepted rows to the trusted table and rejects to quarantine, replacing only the
     years present."""
@@ -45,16 +78,21 @@ def write_trusted(cleaned: DataFrame, root: str) -> None:
     staged = f"{scratch_dir(spark, 'trusted')}/cleaned"
     cleaned.select(*STORED_COLUMNS).write.parquet(staged)
     rows = spark.read.parquet(staged)
-    years = {r.ano for r in rows.select("ano").distinct().collect()}
+    buckets = bucket_count(spark, root, rows.count())
+    years = [r.ano for r in rows.select("ano").distinct().collect()]
     for table, part in ((ACCEPTED, rows.where("reject_reason is null")), (QUARANTINE, rows.where("reject_reason is not null"))):
-        _write(part, table_path(root, table))
-        _empty_years(table_path(root, table), years - {r.ano for r in part.select("ano").distinct().collect()}, rows)
+        path = table_path(root, table)
+        before = _places(_read(spark, path, rows).where(F.col("ano").isin(years)))
+        _write(part, path, buckets)
+        present = _places(part.withColumn("bucket", _bucket(buckets)))
+        # a year without rows still has a folder, so that the table can always be read
+        _empty(path, (before | {(y, 0) for y in set(years) - {a for a, _ in present}}) - present, rows)
 
 
-def _empty_years(path: str, years: set[int], like: DataFrame) -> None:
-    """Replace the rows of these years by none. The year's folder stays, with the columns."""
-    for year in sorted(years):
-        like.select(*STORED_COLUMNS).drop("ano").limit(0).write.mode("overwrite").parquet(f"{path}/ano={year}")
+def _empty(path: str, places: set[tuple[int, int]], like: DataFrame) -> None:
+    """Replace the rows of these folders by none. The folders stay, with the columns."""
+    for ano, bucket in sorted(places):
+        like.select(*STORED_COLUMNS).drop("ano").limit(0).write.mode("overwrite").parquet(f"{path}/ano={ano}/bucket={bucket}")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -65,8 +103,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def _read(spark: SparkSession, path: str, schema_from: DataFrame) -> DataFrame:
     if _exists(spark, path):
-        return spark.read.parquet(path).select(*STORED_COLUMNS)
-    return spark.createDataFrame([], schema_from.select(*STORED_COLUMNS).schema)
+        return spark.read.parquet(path).select(*STORED_COLUMNS, "bucket")
+    return spark.createDataFrame([], schema_from.select(*STORED_COLUMNS, F.lit(0).alias("bucket")).schema)
 
 
 def read_trusted(spark: SparkSession, root: str) -> DataFrame:
@@ -84,18 +122,20 @@ def merge_batch(spark: SparkSession, batch: DataFrame, root: str) -> list[int]:
     """
     batch = batch.select(*STORED_COLUMNS)
     ids = batch.select("record_id").distinct()
+    buckets = bucket_count(spark, root, batch.count())
+    own = [r[0] for r in ids.select(_bucket(buckets)).distinct().collect()]
     tables = {ACCEPTED: table_path(root, ACCEPTED), QUARANTINE: table_path(root, QUARANTINE)}
-    stored = {t: _read(spark, p, batch) for t, p in tables.items()}
+    stored = {t: _read(spark, p, batch).where(F.col("bucket").isin(own)) for t, p in tables.items()}
     existing = stored[ACCEPTED].withColumn("_t", F.lit(ACCEPTED)).unionByName(
         stored[QUARANTINE].withColumn("_t", F.lit(QUARANTINE))
     )
-    touched = existing.join(ids, "record_id", "left_semi")
+    touched = existing.join(ids, "record_id", "left_semi")  # the buckets of other ids aren't read
     incoming = batch.withColumn(
         "_t", F.when(F.col("reject_reason").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINE))
     )
     payload = [c for c in STORED_COLUMNS if c not in ("record_id", "version")] + ["_t"]
     winners = (
-        touched.unionByName(incoming)
+        touched.drop("bucket").unionByName(incoming)
         .groupBy("record_id")
         .agg(F.max(F.struct("version", *payload)).alias("w"))
         .select("record_id", *[F.col(f"w.{c}").alias(c) for c in ["version", *payload]])
@@ -105,22 +145,20 @@ def merge_batch(spark: SparkSession, batch: DataFrame, root: str) -> list[int]:
     winners = spark.read.parquet(f"{stage}/winners")
     # only records whose stored version changes touch their years, old and new
     changed = winners.join(touched.select("record_id", "version"), ["record_id", "version"], "left_anti")
-    affected_rows = (
-        touched.join(changed.select("record_id"), "record_id", "left_semi").select("_t", "ano")
-        .unionByName(changed.select("_t", "ano")).distinct().collect()
-    )
+    changed = changed.withColumn("bucket", _bucket(buckets))
+    affected = touched.join(changed.select("record_id"), "record_id", "left_semi").select("_t", "ano", "bucket").unionByName(
+        changed.select("_t", "ano", "bucket")).distinct().collect()
     rewritten: set[int] = set()
     for table, path in tables.items():
-        years = sorted({r.ano for r in affected_rows if r._t == table})
-        if not years:
+        places = {(r.ano, r.bucket) for r in affected if r._t == table}
+        if not places:
             continue
-        keep = stored[table].where(F.col("ano").isin(years)).join(ids, "record_id", "left_anti")
-        new = keep.unionByName(winners.where(F.col("_t") == table).select(*STORED_COLUMNS))
+        keep = stored[table].where(_within(places)).join(ids, "record_id", "left_anti")
+        own_winners = winners.where(F.col("_t") == table).withColumn("bucket", _bucket(buckets)).where(_within(places))
         staged = f"{stage}/{table}"
-        new.select(*STORED_COLUMNS).write.partitionBy("ano").parquet(staged)
-        staged_df = spark.read.schema(batch.select(*STORED_COLUMNS).schema).parquet(staged)
-        present = {r.ano for r in staged_df.select("ano").distinct().collect()}
-        _write(staged_df, path)
-        _empty_years(path, set(years) - present, batch)
-        rewritten.update(years)
+        keep.unionByName(own_winners.select(*STORED_COLUMNS, "bucket")).write.parquet(staged)
+        rows = spark.read.parquet(staged)
+        _write(rows, path, buckets)
+        _empty(path, places - _places(rows), batch)
+        rewritten.update(ano for ano, _ in places)
     return sorted(rewritten)
