@@ -9,10 +9,10 @@ Exact for any Jaccard threshold, in four steps:
    5-gram sends its documents to the best-connected document that has it, so linked sets
    meet in at least one group.
 4. In a group, an inverted index answers one set after another, skipping on two levels:
-   its lists are sorted by set size, so blocks of sets too small or too large are stepped
-   over, and a set much like the one before it takes over that set's counts and corrects
-   them by the few 5-grams in which the two differ. Sets already known to be connected
-   aren't compared again.
+   its lists are sorted by set size, so the blocks of sets too small or too large are never
+   read, and similar sets follow each other, so that each takes over the counts of the one
+   before it and corrects them by the few 5-grams in which the two differ. Sets already known
+   to be connected aren't compared again.
 """
 
 from __future__ import annotations
@@ -121,46 +121,69 @@ def _first_items(percent: int):
 
 
 class SetIndex:
-    """Inverted index over sets of hashed items, its lists sorted by set size."""
+    """Inverted index over sets of hashed items, its lists sorted by set size.
+
+    ``read`` counts the list entries that answers have taken so far.
+    """
 
     def __init__(self, sets: list[np.ndarray]):
         self.sizes = np.array([len(s) for s in sets])
         self.by_size = np.argsort(self.sizes, kind="stable")
         self.sorted_sizes = self.sizes[self.by_size]
-        items = np.concatenate([sets[i] for i in self.by_size])
         owner = np.repeat(np.arange(len(sets)), self.sorted_sizes)
-        order = np.argsort(items, kind="stable")
-        self.items, heads = np.unique(items[order], return_index=True)
-        self.heads, self.owner = np.append(heads, len(items)), owner[order]
-        self.last, self.counts = None, None
-
-    def _add(self, items: np.ndarray, sign: int, counts: np.ndarray) -> None:
+        self.items, number = np.unique(np.concatenate([sets[i] for i in self.by_size]), return_inverse=True)
+        # one key for each entry: its list, then its set's place by size
+        self.entries = np.sort(number * len(sets) + owner)
+        self.counts = np.zeros(len(sets), np.int64)
+        self.last, self.low, self.high, self.read = self.items[:0], 0, 0, 0
+
+    def _add(self, items: np.ndarray, sign: int, low: int, high: int) -> None:
+        """Count the items for the sets from ``low`` to ``high`` by size; the rest of each list is skipped."""
+        if low >= high:
+            return
         at = np.searchsorted(self.items, items)
         inside = at < len(self.items)
-        at = at[inside][self.items[at[inside]] == items[inside]]
-        lengths = self.heads[at + 1] - self.heads[at]
-        if lengths.sum():
-            places = np.repeat(self.heads[at] - np.append(0, np.cumsum(lengths)[:-1]), lengths) + np.arange(lengths.sum())
-            counts += sign * np.bincount(self.owner[places], minlength=len(counts))
+        at = at[inside][self.items[at[inside]] == items[inside]] * len(self.sizes)
+        begin = np.searchsorted(self.entries, at + low)
+        lengths = np.searchsorted(self.entries, at + high) - begin
+        total = int(lengths.sum())
+        if total:
+            places = np.repeat(begin - np.append(0, np.cumsum(lengths)[:-1]), lengths) + np.arange(total)
+            self.counts += sign * np.bincount(self.entries[places] % len(self.sizes), minlength=len(self.counts))
+            self.read += total
 
     def linked(self, query: np.ndarray, percent: int) -> np.ndarray:
         """Indexes of the sets whose Jaccard similarity with ``query`` reaches ``percent``."""
-        if self.last is not None and len(gone := np.setdiff1d(self.last, query, True)) + len(
-                new := np.setdiff1d(query, self.last, True)) < len(query):
-            self._add(gone, -1, self.counts)
-            self._add(new, 1, self.counts)
-        else:
-            self.counts = np.zeros(len(self.sizes), np.int64)
-            self._add(query, 1, self.counts)
-        self.last = query
         # the block of sets whose size allows a link
-        low = np.searchsorted(self.sorted_sizes, _shares_needed(len(query), percent))
-        high = np.searchsorted(self.sorted_sizes, 100 * len(query) // percent, "right")
+        low = int(np.searchsorted(self.sorted_sizes, _shares_needed(len(query), percent)))
+        high = int(np.searchsorted(self.sorted_sizes, 100 * len(query) // percent, "right"))
+        gone, new = np.setdiff1d(self.last, query, True), np.setdiff1d(query, self.last, True)
+        kept_low, kept_high = max(low, self.low), min(high, self.high)
+        if len(gone) + len(new) < len(query) and kept_low < kept_high:
+            # take over what the last set has in common with the sets of both blocks
+            self.counts[:kept_low] = self.counts[kept_high:] = 0
+            self._add(gone, -1, kept_low, kept_high)
+            self._add(new, 1, kept_low, kept_high)
+            self._add(query, 1, low, kept_low)
+            self._add(query, 1, kept_high, high)
+        else:
+            self.counts[:] = 0
+            self._add(query, 1, low, high)
+        self.last, self.low, self.high = query, low, high
         common = self.counts[low:high]
         hit = 100 * common >= percent * (self.sorted_sizes[low:high] + len(query) - common)
         return self.by_size[low:high][hit]
 
 
+def similar_next(sets: list[np.ndarray]) -> np.ndarray:
+    """Rank of each set in an order in which similar ones tend to follow each other: by smallest
+    item, which two sets share with the odds of their similarity, then by the next."""
+    firsts = np.array([[s[min(k, len(s) - 1)] for k in range(3)] for s in sets])
+    rank = np.empty(len(sets), np.int64)
+    rank[np.lexsort(firsts.T[::-1])] = np.arange(len(sets))
+    return rank
+
+
 def group_links(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int) -> list[tuple[int, int]]:
     """Links that connect what is similar among ``left``, or between ``left`` and ``right``.
 
@@ -173,7 +196,8 @@ def group_links(left: list[np.ndarray], right: list[np.ndarray] | None, percent:
     root = np.arange(len(left) + (len(right) if right is not None else 0))
     waiting = np.ones(len(left), bool)
     links = []
-    place = 0
+    rank = similar_next(left)
+    place = int(rank.argmin())
     while waiting.any():
         waiting[place] = False
         met = index.linked(left[place], percent) + shift
@@ -189,7 +213,9 @@ def group_links(left: list[np.ndarray], right: list[np.ndarray] | None, percent:
             outside = np.flatnonzero(waiting & (np.bincount(root[shift:], minlength=len(parts))[root[:shift]] < len(right)))
         if not len(outside):
             break
-        place = int(outside[0])
+        after = outside[rank[outside] > rank[place]]  # the next in the order of likeness, then from its start again
+        after = after if len(after) else outside
+        place = int(after[rank[after].argmin()])
     return links
 
 
