@@ -134,3 +134,23 @@ def test_areas_equal_brute_force_on_the_sphere(spark):
     for r in found:
         area = [row for k, row in below.items() if k[1] == r.vaccine_code and label[k] == r.area]
         assert (r.municipalities, r.population, r.completed) == (len(area), sum(x[3] for x in area), sum(x[4] for x in area))
+
+
+@pytest.mark.parametrize("km, k", [(250, 4), (0, 3), (30000, 5)])
+def test_bases_are_chosen_as_one_by_one_search_does(spark, km, k):
+    rng = random.Random(11)
+    at = {f"c{i:02d}": (rng.gauss(-10, 3), rng.gauss(-50, 3)) for i in range(40)} | {"e1": (60.0, 179.9), "e2": (60.0, -179.9), "f1": (5.0, 5.0), "f2": (5.0, 5.0)}
+    near = {a: {b for b in at if 2 * 6371 * math.asin(math.sqrt(apart(at[a], at[b]))) <= km} for a in at}
+    # equal needs, places without a population, with more completed than people, and without a row
+    rows = [(p, v, None if i % 9 == 0 else 100 * rng.randrange(1, 4), rng.choice([0, 0, 50, 400])) for i, p in enumerate(at) for v in ("V1", "V2") if i % 7] + [("c00", "V3", 10, 10)]
+    want = []
+    for v in ("V1", "V2"):
+        left = {r[0]: r[2] - r[3] for r in rows if r[1] == v and r[2] and r[2] > r[3]}
+        for position in range(1, k + 1):
+            gain, base = min((-sum(left.get(q, 0) for q in near[p]), p) for p in at)
+            if gain:
+                want.append((v, position, base, f"name {base}", "AA", len(near[base] & left.keys()), -gain))
+                left = {p: n for p, n in left.items() if p not in near[base]}
+    places = spark.createDataFrame([(p, *c, f"name {p}", "AA") for p, c in at.items()], "municipality_code string, latitude double, longitude double, name string, uf string")
+    found = areas.campaign_bases(spark.createDataFrame(rows, "municipality_code string, vaccine_code string, population long, completed long"), places, k, km)
+    assert sorted(map(tuple, found.collect())) == want and want

@@ -46,3 +46,9 @@ def low_coverage_areas(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """Join neighbouring municipalities below a vaccine's goal into areas."""
     d = DoseInputs(spark, root)
     return areas.low_coverage_areas(d.target_coverage, d.tables.municipalities, n)
+
+
+def campaign_bases(spark: SparkSession, root: str, ano: int = 2024, k: int = 20, km: float = 100) -> DataFrame:
+    """Choose the municipalities from which campaigns reach the most people without a completed schedule."""
+    d = DoseInputs(spark, root)
+    return areas.campaign_bases(d.target_coverage.where(F.col("ano") == ano), d.tables.municipalities, k, km)

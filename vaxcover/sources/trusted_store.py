@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxcover.operators import cleaning
-from vaxcover.runtime import scratch_dir
+from vaxcover.runtime import path_exists, scratch_dir
 
 STORED_COLUMNS = [*cleaning.TRUSTED_COLUMNS, "version"]
 ACCEPTED = "doses"
@@ -40,7 +40,7 @@ def bucket_count(spark: SparkSession, root: str, records: int = 0) -> int:
     """Buckets of each year in the tables below ``root``. The first call settles it for
     tables of about ``records`` rows; it then stays, as it says where each record lies."""
     path = table_path(root, "doses_layout")
-    if not _exists(spark, f"{path}/_SUCCESS"):
+    if not path_exists(spark, f"{path}/_SUCCESS"):
         years = 5  # tables hold several years; more buckets than needed do little harm
         spark.range(1).select(F.lit(max(1, records // years // BUCKET_RECORDS)).alias("buckets")).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).first().buckets
@@ -95,22 +95,18 @@ def _empty(path: str, places: set[tuple[int, int]], like: DataFrame) -> None:
         like.select(*STORED_COLUMNS).drop("ano").limit(0).write.mode("overwrite").parquet(f"{path}/ano={ano}/bucket={bucket}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _read(spark: SparkSession, path: str, schema_from: DataFrame) -> DataFrame:
-    if _exists(spark, path):
-        return spark.read.parquet(path).select(*STORED_COLUMNS, "bucket")
-    return spark.createDataFrame([], schema_from.select(*STORED_COLUMNS, F.lit(0).alias("bucket")).schema)
+    schema = schema_from.select(*STORED_COLUMNS, F.lit(0).alias("bucket")).schema
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path).select(*STORED_COLUMNS, "bucket")  # a table may hold no file yet
+    return spark.createDataFrame([], schema)
 
 
-def read_trusted(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted and quarantined rows together."""
-    acc = spark.read.parquet(table_path(root, ACCEPTED))
-    rej = spark.read.parquet(table_path(root, QUARANTINE))
+def read_trusted(spark: SparkSession, root: str, like: DataFrame | None = None) -> DataFrame:
+    """Accepted and quarantined rows together. ``like`` gives the columns of tables that may
+    hold nothing yet."""
+    paths = [table_path(root, ACCEPTED), table_path(root, QUARANTINE)]
+    acc, rej = (spark.read.parquet(p) if like is None else _read(spark, p, like) for p in paths)
     return acc.select(*STORED_COLUMNS).unionByName(rej.select(*STORED_COLUMNS))
 
 

@@ -33,3 +33,10 @@ def write_zone(df: DataFrame, root: str, zone: str, table: str, partition_col: s
 
 def read_zone(spark: SparkSession, root: str, zone: str, table: str) -> DataFrame:
     return spark.read.parquet(zone_path(root, zone, table))
+
+
+def clear_years(like: DataFrame, root: str, zone: str, table: str, years: list[int], partition_col: str = "ano") -> None:
+    """Leave these years of a table without rows. Their folders stay, with the columns of ``like``."""
+    for year in years:
+        path = f"{zone_path(root, zone, table)}/{partition_col}={year}"
+        like.drop(partition_col).limit(0).write.mode("overwrite").parquet(path)
