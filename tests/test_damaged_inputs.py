@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import io
+import json
+import time
 import zipfile
 from datetime import datetime
 
@@ -10,7 +12,7 @@ import pytest
 
 from vaxcover.sources import archives, trusted_store
 from vaxcover.sources.catalog import route_catalog_responses
-from vaxcover.sources.population import population_records
+from vaxcover.sources.population import population_records, population_years
 
 
 def _zip(text: str) -> bytes:
@@ -44,6 +46,23 @@ def test_damaged_members_are_reported(spark):
                      (1, "LEIAME.txt"): (True, False), (1, "doses.csv"): (False, True)}
 
 
+def test_zips_without_members_are_checked_beside_others(spark):
+    # made up for the test: a good file, one cut off in the middle, and the good one again
+    good = _zip("record_id\r\n1")
+    found = archives.verify_archive_members(_files(spark, [good, good[:len(good) // 2], good]).coalesce(1)).collect()
+    assert sorted((r.archive_id, r.member, r.intact) for r in found) == [(i, name, True) for i in (0, 2) for name in ("LEIAME.txt", "doses.csv")]
+
+
+def test_long_population_answers_are_parsed_once(spark):
+    records = [{"code": str(i), "name": "x" * 40, "value": "1"} for i in range(12_000)]
+    data = spark.createDataFrame([(1, 2024, 200, json.dumps(records), datetime(2024, 1, 1)), (2, 2023, 200, json.dumps([*records, {"other": "1"}]), datetime(2024, 1, 1))],
+                                 "response_id long, ano int, status int, body string, fetched_at timestamp")
+    begin = time.monotonic()
+    landed = population_years(data).where("status = 'landed'").select("ano", "municipalities").collect()
+    assert landed == [(2024, 11_999)]
+    assert time.monotonic() - begin < 30
+
+
 @pytest.mark.parametrize("body, error", [('[{"a":"1"}] x', "invalid"), ('[{"a":"1"}] [x]', "invalid"), ('[{"a":"1"}], [1]', "invalid"), ('[{"a":"1"}, null]', "invalid"), (' [{"a":"1"}]\n', None), ("[]", "empty")])
 def test_population_answers_are_checked_whole(spark, body, error):
     data = spark.createDataFrame([(1, 2024, 200, body, datetime(2024, 1, 1))], "response_id long, ano int, status int, body string, fetched_at timestamp")
