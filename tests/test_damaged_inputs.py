@@ -10,6 +10,7 @@ from datetime import datetime
 
 import pytest
 
+from vaxcover.plans import discovery
 from vaxcover.sources import archives, trusted_store
 from vaxcover.sources.catalog import route_catalog_responses
 from vaxcover.sources.population import population_records, population_years
@@ -63,6 +64,21 @@ def test_long_population_answers_are_parsed_once(spark):
     assert time.monotonic() - begin < 30
 
 
+def test_years_of_long_population_answers_are_landed_and_counted(spark, scratch):
+    records = [{"code": str(i), "name": "x" * 40, "value": "1"} for i in range(12_000)]
+    tables = {"population_responses": ([(1, 2024, 200, json.dumps(records), datetime(2024, 1, 1))], "response_id long, ano int, status int, body string, fetched_at timestamp"),
+              "catalog_responses": ([], "response_id long, dataset_slug string, ano int, status int, body string, fetched_at timestamp"),
+              "dataset_pages": ([], "page_id long, dataset_slug string, url string, status int, html string, fetched_at timestamp"),
+              "resource_pages": ([], "page_id long, url string, status int, html string, fetched_at timestamp")}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}.parquet")
+    begin = time.monotonic()
+    assert discovery.source_counts(spark, scratch).collect() == [("ibge", 2024, 11_999)]
+    assert discovery.land_population_years(spark, scratch, f"{scratch}/raw").collect() == [(2024, "landed", None, 11_999)]
+    assert spark.read.text(f"{scratch}/raw/ibge/populacao").count() == 12_001
+    assert time.monotonic() - begin < 60
+
+
 @pytest.mark.parametrize("body, error", [('[{"a":"1"}] x', "invalid"), ('[{"a":"1"}] [x]', "invalid"), ('[{"a":"1"}], [1]', "invalid"), ('[{"a":"1"}, null]', "invalid"), (' [{"a":"1"}]\n', None), ("[]", "empty")])
 def test_population_answers_are_checked_whole(spark, body, error):
     data = spark.createDataFrame([(1, 2024, 200, body, datetime(2024, 1, 1))], "response_id long, ano int, status int, body string, fetched_at timestamp")
