@@ -36,8 +36,9 @@ BLOCK_SETS = 2048
 PART_DOCUMENTS = 20_000
 
 #: Bytes of each 5-gram's hash that are compared when looking for 5-grams held elsewhere.
-#: With the bucket they make over 48 bits; a rare false hit only keeps a document for step 3.
-_KEY_BYTES = 5
+#: Within a bucket of a million, one in 17 is taken for another; too many hits only keep a
+#: document for step 3.
+_KEY_BYTES = 3
 
 
 def shingle_sets(words: Words, n: int) -> Iterator[np.ndarray]:

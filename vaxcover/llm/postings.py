@@ -53,11 +53,11 @@ def packed(keys: np.ndarray, docs: np.ndarray, marks: np.ndarray | None, place:
     ``carriers`` documents of each key carry it on; what the others hold is settled.
     """
     order = np.argsort(keys, kind="stable")
-    keys, docs, place = keys[order], docs[order], place[order]
-    marks = None if marks is None else marks[order]
-    _, rank = _holders(keys, docs)
+    rank = np.empty(len(keys), np.int64)
+    rank[order] = _holders(keys[order], docs[order])[1]
     bucket = (place.astype(np.uint64) * np.uint64(buckets)) >> np.uint64(32)
     bucket = np.where(rank < carriers, bucket.astype(np.int64), buckets)
+    # in a bucket items stay in the order of their documents, whose ids then take next to no space
     order = np.argsort(bucket, kind="stable")
     cuts = np.searchsorted(bucket[order], np.arange(buckets + 2))
     for b in np.flatnonzero(np.diff(cuts)):
