@@ -5,8 +5,9 @@ Exact for any Jaccard threshold, in four steps:
 1. A 5-gram that only one document has can't be shared. Documents in which fewer than the
    threshold's share of 5-grams occurs elsewhere link with nothing and drop out.
 2. Documents with equal sets are one set from here on.
-3. Two linked sets share one of the first few of their 5-grams in hash order. Every such
-   5-gram sends its documents to the best-connected document that has it, so linked sets
+3. Two linked sets share several of the first of their 5-grams in hash order. Each such
+   5-gram sends its documents to the best-connected document that has it. A set stays away
+   from the groups to which the fewest of its 5-grams lead, as long as linked sets still
    meet in at least one group.
 4. In a group, an inverted index answers one set after another, skipping on two levels:
    its lists are sorted by set size, so the blocks of sets too small or too large are never
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxcover.llm import postings
@@ -108,16 +109,28 @@ def _sets(n: int):
     return work
 
 
+def _spare(size: int, percent: int) -> int:
+    """How many of its first items a set may leave out: so few that it still meets all it links with."""
+    return size * percent // 3000
+
+
 def _first_items(percent: int):
-    """Each set's first items in hash order: two linked sets have one of them in common."""
+    """Each set's first items in hash order.
+
+    Two linked sets have more of them in common than both together may leave out: a set lacks
+    at most ``size - _shares_needed`` items of the other, and the rest of its first items
+    covers its own spare ones and those of the largest set that it can link with.
+    """
     def work(batches):
         for batch in batches:
             for doc, shared, items in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "shared", "items")), strict=True):
                 items = np.frombuffer(items, np.int64)
-                few = items[:len(items) - _shares_needed(len(items), percent) + 1]
+                size = len(items)
+                spare = _spare(size, percent)
+                few = items[:size - _shares_needed(size, percent) + spare + _spare(100 * size // percent, percent) + 1]
                 # the better a set is connected and the smaller its id, the higher its rank as a meeting place
-                yield pa.RecordBatch.from_pydict({"item": few, "doc_id": np.full(len(few), doc),
-                                                  "lonely": np.full(len(few), 1 - shared / len(items))})
+                yield pa.RecordBatch.from_pydict({"item": few, "doc_id": np.full(len(few), doc), "spare": np.full(len(few), spare),
+                                                  "lonely": np.full(len(few), 1 - shared / size)})
     return work
 
 
@@ -238,11 +251,13 @@ def _meet(percent: int):
 
 def _groups(sets: DataFrame, percent: int) -> DataFrame:
     """Send each set to the meeting places of its first items, in blocks that pair up."""
-    first = sets.mapInArrow(_first_items(percent), "item long, doc_id long, lonely double")
+    first = sets.mapInArrow(_first_items(percent), "item long, doc_id long, spare long, lonely double")
     hubs = (first.groupBy("item").agg(F.min(F.struct("lonely", "doc_id")).alias("hub"), F.count("*").alias("n"))
             .where("n > 1").select("item", F.col("hub.doc_id").alias("hub")))
-    member = checkpointed(first.join(hubs, "item").select("hub", "doc_id").distinct())
-    blocks = member.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks")).where("blocks > 0")
+    led = first.join(hubs, "item").groupBy("doc_id", "hub").agg(F.count("*").alias("n"), F.max("spare").alias("spare"))
+    fewest = F.sum("n").over(Window.partitionBy("doc_id").orderBy("n", "hub").rowsBetween(Window.unboundedPreceding, 0))
+    member = checkpointed(led.withColumn("left_out", fewest).where("left_out > spare").select("hub", "doc_id"))
+    blocks = member.groupBy("hub").agg(F.count("*").alias("n")).where("n > 1").select("hub", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     return (member.join(blocks, "hub").withColumn("own", own).withColumn("other", other)
