@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,3 +84,10 @@ def test_one_large_year_is_written_by_several_tasks(spark, cleaned, scratch):
         for key in small:
             spark.conf.unset(key)
     assert len(_files(f"{scratch}/trusted/doses/ano=2024/bucket=0")) > 1
+
+
+def test_stored_rows_hold_their_id_once_and_packed(spark, cleaned, scratch):
+    store.write_trusted(cleaned, scratch)
+    path = next(p for p in _files(f"{scratch}/trusted/doses"))
+    ids = [c for c in (pq.ParquetFile(path).metadata.row_group(0).column(i) for i in range(pq.ParquetFile(path).metadata.num_columns)) if "record_id" in c.path_in_schema]
+    assert [(c.path_in_schema, c.compression) for c in ids] == [("record_id", "ZSTD")]

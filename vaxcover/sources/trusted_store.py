@@ -3,8 +3,11 @@
 Rows lie by year, and within a year in buckets by a hash of their record id. So the id alone
 tells where earlier versions of a record can be, whatever year they were given: a merge reads
 the buckets of its ids and rewrites only those of a year that hold a changed record. One late
-record costs one bucket, not a year and not a search through the table. New contents are
-staged first, so a stop at any point followed by a rerun leaves the same result.
+record costs one bucket, not a year and not a search through the table. A stop between two
+writes followed by a rerun leaves the same result.
+
+Rows are wide, so they move as seldom as possible: tasks write what they hold, a file for each
+folder.
 
 Both tables carry each record's ``version`` key, so a merge can tell whether an incoming
 version is newer than the stored one without the raw rows.
@@ -23,7 +26,10 @@ ACCEPTED = "doses"
 QUARANTINE = "doses_quarantine"
 
 #: Records in a bucket of one year, about, when a table is first written.
-BUCKET_RECORDS = 1_000_000
+BUCKET_RECORDS = 4_000_000
+
+#: Ids are hexadecimal digits, which this codec halves and the default one leaves as they are.
+CODEC = "zstd"
 
 
 def table_path(root: str, table: str) -> str:
@@ -52,12 +58,18 @@ def _bucket(buckets: int) -> F.Column:
 
 def _write(df: DataFrame, path: str, buckets: int) -> None:
     (
-        df.select(*STORED_COLUMNS, _bucket(buckets).alias("bucket")).hint("rebalance", "ano", "bucket")  # large ones are written by many tasks
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        df.select(*STORED_COLUMNS, _bucket(buckets).alias("bucket"))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", CODEC)
         .partitionBy("ano", "bucket").parquet(path)
     )
 
 
+def _staged(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new scratch folder and read it back, so that it is worked out once."""
+    df.write.option("compression", CODEC).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _places(rows: DataFrame) -> set[tuple[int, int]]:
     """Year and bucket of some rows: as many as there are folders, at most."""
     return {(r.ano, r.bucket) for r in rows.select("ano", "bucket").distinct().collect()}
@@ -75,9 +87,7 @@ def write_trusted(cleaned: DataFrame, root: str) -> None:
     """Write accepted rows to the trusted table and rejects to quarantine, replacing only the
     years present."""
     spark = cleaned.sparkSession
-    staged = f"{scratch_dir(spark, 'trusted')}/cleaned"
-    cleaned.select(*STORED_COLUMNS).write.parquet(staged)
-    rows = spark.read.parquet(staged)
+    rows = _staged(cleaned.select(*STORED_COLUMNS), scratch_dir(spark, "trusted"))
     buckets = bucket_count(spark, root, rows.count())
     years = [r.ano for r in rows.select("ano").distinct().collect()]
     for table, part in ((ACCEPTED, rows.where("reject_reason is null")), (QUARANTINE, rows.where("reject_reason is not null"))):
