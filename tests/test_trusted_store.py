@@ -91,3 +91,44 @@ def test_stored_rows_hold_their_id_once_and_packed(spark, cleaned, scratch):
     path = next(p for p in _files(f"{scratch}/trusted/doses"))
     ids = [c for c in (pq.ParquetFile(path).metadata.row_group(0).column(i) for i in range(pq.ParquetFile(path).metadata.num_columns)) if "record_id" in c.path_in_schema]
     assert [(c.path_in_schema, c.compression) for c in ids] == [("record_id", "ZSTD")]
+
+
+def test_a_merge_works_out_its_batch_once(spark, cleaned, scratch):
+    store.write_trusted(cleaned.where("record_id < '8'"), scratch)
+    seen = spark.sparkContext.accumulator(0)
+
+    def look(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    store.merge_batch(spark, cleaned.mapInArrow(look, cleaned.schema), scratch)
+    assert seen.value == cleaned.count() == store.read_trusted(spark, scratch).count()
+
+
+def test_a_rerun_after_a_stop_between_both_tables_keeps_one_copy(spark, cleaned, scratch, monkeypatch):
+    store.write_trusted(cleaned, scratch)
+    later = F.col("version").withField("ingested_at", F.lit("2099-01-01").cast("timestamp"))
+    mended = checkpointed(cleaned.where("reject_reason is not null").limit(1).withColumns({"reject_reason": F.lit(None).cast("string"), "version": later}))
+    write = store._write
+
+    def stop_at_quarantine(df, path, buckets):
+        if path.endswith(store.QUARANTINE):
+            raise InterruptedError
+        write(df, path, buckets)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "_write", stop_at_quarantine)
+        with pytest.raises(InterruptedError):
+            store.merge_batch(spark, mended, scratch)
+    store.merge_batch(spark, mended, scratch)
+    found = store.read_trusted(spark, scratch).where(F.col("record_id") == mended.first().record_id).collect()
+    assert [r.reject_reason for r in found] == [None]
+
+
+def test_versions_that_arrived_together_are_compared_whole(spark, cleaned, scratch):
+    one = cleaned.where("reject_reason is null").limit(1)
+    low, high = (checkpointed(one.withColumns({"sex": F.lit(s), "version": F.col("version").withField("v_patient_id", F.lit(p))})) for s, p in (("F", "a"), ("M", "b")))
+    for batch in (low, high, low):
+        store.merge_batch(spark, batch, scratch)
+    assert [r.sex for r in store.read_trusted(spark, scratch, like=low).collect()] == ["M"]

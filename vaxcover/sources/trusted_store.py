@@ -7,7 +7,7 @@ record costs one bucket, not a year and not a search through the table. A stop b
 writes followed by a rerun leaves the same result.
 
 Rows are wide, so they move as seldom as possible: tasks write what they hold, a file for each
-folder.
+folder, and a merge compares narrow keys and shuffles whole rows only where very many change.
 
 Both tables carry each record's ``version`` key, so a merge can tell whether an incoming
 version is newer than the stored one without the raw rows.
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxcover.operators import cleaning
-from vaxcover.runtime import path_exists, scratch_dir
+from vaxcover.runtime import broadcast_if_small_known, path_exists, scratch_dir
 
 STORED_COLUMNS = [*cleaning.TRUSTED_COLUMNS, "version"]
 ACCEPTED = "doses"
@@ -28,6 +28,9 @@ QUARANTINE = "doses_quarantine"
 #: Records in a bucket of one year, about, when a table is first written.
 BUCKET_RECORDS = 4_000_000
 
+#: Records of a batch whose keys are sent to all tasks to be compared with stored ones.
+COMPARED_ROWS = 500_000
+
 #: Ids are hexadecimal digits, which this codec halves and the default one leaves as they are.
 CODEC = "zstd"
 
@@ -120,51 +123,65 @@ def read_trusted(spark: SparkSession, root: str, like: DataFrame | None = None)
     return acc.select(*STORED_COLUMNS).unionByName(rej.select(*STORED_COLUMNS))
 
 
+def _compared(batch: DataFrame, existing: DataFrame, rows: int) -> DataFrame:
+    """Stored copies of the batch's ``rows`` records, with ``newer``: whether the batch has a later version.
+
+    Arrival and source key decide nearly always. Only for records that are equal in both and
+    differ elsewhere are the whole versions compared.
+    """
+    def narrow(df: DataFrame, name: str) -> DataFrame:
+        key = F.struct("version.ingested_at", "version.source_key").alias(f"{name}_key")
+        return df.select("record_id", key, F.xxhash64("version").alias(f"{name}_sign"), *(["_t", "ano", "bucket"] if name == "old" else []))
+
+    pairs = narrow(existing, "old").join(broadcast_if_small_known(narrow(batch, "new"), rows, COMPARED_ROWS), "record_id")
+    newer = F.when(F.col("new_key") != F.col("old_key"), F.col("new_key") > F.col("old_key")).when(F.col("new_sign") == F.col("old_sign"), F.lit(False))
+    return pairs.select("record_id", "_t", "ano", "bucket", newer.alias("newer"))
+
+
 def merge_batch(spark: SparkSession, batch: DataFrame, root: str) -> list[int]:
-    """Merge cleaned batch rows into the stored tables; return the years rewritten.
+    """Merge cleaned batch rows, one per record, into the stored tables; return the years rewritten.
 
     A stored record is replaced only by a strictly newer version; applying the same
     batch twice changes nothing.
     """
-    batch = batch.select(*STORED_COLUMNS)
-    ids = batch.select("record_id").distinct()
-    buckets = bucket_count(spark, root, batch.count())
-    own = [r[0] for r in ids.select(_bucket(buckets)).distinct().collect()]
-    tables = {ACCEPTED: table_path(root, ACCEPTED), QUARANTINE: table_path(root, QUARANTINE)}
-    stored = {t: _read(spark, p, batch).where(F.col("bucket").isin(own)) for t, p in tables.items()}
-    existing = stored[ACCEPTED].withColumn("_t", F.lit(ACCEPTED)).unionByName(
-        stored[QUARANTINE].withColumn("_t", F.lit(QUARANTINE))
-    )
-    touched = existing.join(ids, "record_id", "left_semi")  # the buckets of other ids aren't read
-    incoming = batch.withColumn(
-        "_t", F.when(F.col("reject_reason").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINE))
-    )
-    payload = [c for c in STORED_COLUMNS if c not in ("record_id", "version")] + ["_t"]
-    winners = (
-        touched.drop("bucket").unionByName(incoming)
-        .groupBy("record_id")
-        .agg(F.max(F.struct("version", *payload)).alias("w"))
-        .select("record_id", *[F.col(f"w.{c}").alias(c) for c in ["version", *payload]])
-    )
     stage = scratch_dir(spark, "merge")
-    winners.write.parquet(f"{stage}/winners")
-    winners = spark.read.parquet(f"{stage}/winners")
-    # only records whose stored version changes touch their years, old and new
-    changed = winners.join(touched.select("record_id", "version"), ["record_id", "version"], "left_anti")
-    changed = changed.withColumn("bucket", _bucket(buckets))
-    affected = touched.join(changed.select("record_id"), "record_id", "left_semi").select("_t", "ano", "bucket").unionByName(
-        changed.select("_t", "ano", "bucket")).distinct().collect()
+    batch = _staged(batch.select(*STORED_COLUMNS), f"{stage}/batch")
+    records = batch.count()
+    buckets = bucket_count(spark, root, records)
+    batch = batch.withColumns({"bucket": _bucket(buckets), "_t": F.when(F.col("reject_reason").isNull(), ACCEPTED).otherwise(QUARANTINE)})
+    own = [r[0] for r in batch.select("bucket").distinct().collect()]
+    tables = {ACCEPTED: table_path(root, ACCEPTED), QUARANTINE: table_path(root, QUARANTINE)}
+    stored = {t: _read(spark, p, batch).where(F.col("bucket").isin(own)) for t, p in tables.items()}  # other buckets aren't read
+    existing = stored[ACCEPTED].withColumn("_t", F.lit(ACCEPTED)).unionByName(stored[QUARANTINE].withColumn("_t", F.lit(QUARANTINE)))
+
+    if not any(path_exists(spark, p) for p in tables.values()):
+        records = 0  # nothing to compare with
+    met = _staged(_compared(batch if records else batch.limit(0), existing, records), f"{stage}/met")
+    tied = met.where("newer is null").select("record_id").distinct()
+    ties = tied.count()
+    if ties:
+        tied = broadcast_if_small_known(tied, ties)
+        versions = batch.join(tied, "record_id", "left_semi").select("record_id", F.col("version").alias("new"))
+        settled = existing.join(tied, "record_id", "left_semi").join(versions, "record_id").select(
+            "record_id", "_t", "ano", "bucket", (F.col("new") > F.col("version")).alias("newer"))
+        met = _staged(met.where("newer is not null").unionByName(settled), f"{stage}/settled")
+    stale, held = met.where("newer"), met.where("not newer").select("record_id")
+    n_stale, n_held = stale.count(), held.count()
+    added = batch.join(broadcast_if_small_known(held, n_held), "record_id", "left_anti") if n_held else batch
+
+    affected = stale.select("_t", "ano", "bucket").unionByName(added.select("_t", "ano", "bucket")).distinct().collect()
     rewritten: set[int] = set()
     for table, path in tables.items():
         places = {(r.ano, r.bucket) for r in affected if r._t == table}
         if not places:
             continue
-        keep = stored[table].where(_within(places)).join(ids, "record_id", "left_anti")
-        own_winners = winners.where(F.col("_t") == table).withColumn("bucket", _bucket(buckets)).where(_within(places))
-        staged = f"{stage}/{table}"
-        keep.unionByName(own_winners.select(*STORED_COLUMNS, "bucket")).write.parquet(staged)
-        rows = spark.read.parquet(staged)
-        _write(rows, path, buckets)
-        _empty(path, places - _places(rows), batch)
+        rows = stored[table].where(_within(places))
+        if n_stale:
+            gone = stale.where(F.col("_t") == table).select("record_id")
+            rows = rows.join(broadcast_if_small_known(gone, n_stale), "record_id", "left_anti")
+        rows = rows.unionByName(added.where(F.col("_t") == table).drop("_t"))
+        emptied = places - _places(rows) if n_stale else set()
+        _write(rows, path, buckets)  # folders are swapped once all of the new ones are written
+        _empty(path, emptied, batch)
         rewritten.update(ano for ano, _ in places)
     return sorted(rewritten)
