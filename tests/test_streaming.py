@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -102,6 +104,17 @@ def test_daily_counts_stream_equals_batch(spark, tables, expected, scratch):
     assert _same(got, want, ["municipality_code", "dose_date", "vaccine_code", "doses"])
 
 
+def test_count_changes_move_replaced_doses_only(spark):
+    schema = "record_id string, version struct<at: int>, accepted boolean, municipality_code string, dose_date date, vaccine_code string"
+    day = dt.date(2024, 5, 6)
+    # made-up versions: b moves, c is rejected, d comes late but is older, e is new, f doesn't change its cell
+    earlier = spark.createDataFrame([(r, (1,), True, "old", day, "V") for r in "bcf"] + [("b", (0,), True, "first", day, "V"), ("d", (9,), True, "d", day, "V")], schema)
+    latest = spark.createDataFrame([("b", (2,), True, "new", day, "V"), ("c", (2,), False, None, None, None), ("d", (3,), True, "x", day, "V"),
+                                    ("e", (1,), True, "new", day, "V"), ("f", (2,), True, "old", day, "V")], schema)
+    found = {r.municipality_code: r.delta for r in streams.count_changes(latest, earlier).collect()}
+    assert found == {"old": -2, "new": 2}
+
+
 def test_weeks_start_on_monday_and_wrong_dates_close_none(spark, tables, scratch):
     t = tables
     parts = _split_by_arrival(spark, t.dose_rows, f"{scratch}/parts", 3)

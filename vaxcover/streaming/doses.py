@@ -2,9 +2,8 @@
 
 * :func:`run_dose_ingest` upserts each micro-batch into the stored trusted table
   (``foreachBatch`` + an idempotent merge), so a replayed batch changes nothing.
-* :func:`run_daily_doses` keeps each record's latest version in Spark's state
-  store (``applyInPandasWithState``) and emits count changes: -1 for the cell of
-  a replaced accepted version, +1 for the new one. The changes are stored per
+* :func:`run_daily_doses` stores the versions that each batch brings and, compared
+  with those of earlier batches, the changes of the counts. Both are stored per
   batch id, so a replay overwrites its own output instead of adding to it.
 * :func:`run_weekly_doses` counts doses per municipality and week of the dose
   date with a watermark, dropping records later than the allowance.
@@ -14,20 +13,12 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vaxcover.operators import cleaning
-from vaxcover.runtime import ship_with_tasks
 from vaxcover.sources import trusted_store
 
-ship_with_tasks(__name__)
-
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -69,54 +60,26 @@ def run_dose_ingest(doses: DataFrame, municipalities: DataFrame, schedule: DataF
 
 # --- daily counts ---------------------------------------------------------------------------
 
-_VERSION_FIELDS = [c for c in cleaning.DOSE_COLUMNS if c not in ("ingested_at", "source_key")]
-DELTA_SCHEMA = "municipality_code string, dose_date date, vaccine_code string, delta int"
-STATE_SCHEMA = "version string, municipality_code string, dose_date string, vaccine_code string, accepted boolean"
-
-
-def _sortable(values) -> list:
-    """A version as a list that compares like Spark's struct ordering (null least)."""
-    return [[0] if v is None or (isinstance(v, float) and pd.isna(v)) else [1, v] for v in values]
-
-
-def _track_latest(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
-    if state.exists:
-        v, code, day, vac, acc = state.get
-        best = (json.loads(v), code, day, vac, acc)
-    before = best
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            version = _sortable([row.v_micros, row.source_key, *row.v_rest])
-            if best is None or version > best[0]:
-                day = None if row.dose_date is None else str(row.dose_date)
-                best = (version, row.municipality_code, day, row.vaccine_code, bool(row.accepted))
-    if best is before:
-        return
-    out = []
-    if before is not None and before[4]:
-        out.append((before[1], pd.Timestamp(before[2]).date(), before[3], -1))
-    if best[4]:
-        out.append((best[1], pd.Timestamp(best[2]).date(), best[3], 1))
-    state.update((json.dumps(best[0]), best[1], best[2], best[3], best[4]))
-    if out:
-        yield pd.DataFrame(out, columns=["municipality_code", "dose_date", "vaccine_code", "delta"])
-
-
-def count_changes(doses: DataFrame, lookups: cleaning.CleaningLookups) -> DataFrame:
-    """Stream of count changes per (municipality, dose date, vaccine) as record versions arrive."""
-    cleaned = cleaning.clean_rows(doses.withColumn("version", cleaning.version_key()), lookups)
-    prepared = cleaned.select(
-        "record_id",
-        F.unix_micros("ingested_at").alias("v_micros"),
-        "source_key",
-        F.array(*[F.col(f"version.v_{c}") for c in _VERSION_FIELDS]).alias("v_rest"),
-        "municipality_code", "dose_date", "vaccine_code",
-        F.col("reject_reason").isNull().alias("accepted"),
-    )
-    return prepared.groupBy("record_id").applyInPandasWithState(
-        _track_latest, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+CELL = ["municipality_code", "dose_date", "vaccine_code"]
+
+
+def count_changes(latest: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Changes of the counts per (municipality, dose date, vaccine): -1 for the cell of each replaced
+    accepted version, +1 for that of the new one.
+
+    ``latest`` has one row per record (``record_id``, ``version``, ``accepted`` and the cell),
+    ``earlier`` all versions seen before.
+    """
+    new = F.struct("version", "accepted", *CELL)
+    now = latest.select("record_id", new.alias("new"))
+    if earlier is None:
+        cells = now.select("new.*", F.lit(1).alias("delta"))
+    else:
+        known = earlier.join(now.select("record_id"), "record_id", "left_semi").groupBy("record_id").agg(F.max(new).alias("old"))
+        newer = now.join(known, "record_id", "left").where("old is null or new.version > old.version")
+        sides = F.array(F.struct("old.*", F.lit(-1).alias("delta")), F.struct("new.*", F.lit(1).alias("delta")))
+        cells = newer.select(F.inline(sides))
+    return cells.where("accepted").groupBy(*CELL).agg(F.sum("delta").cast("int").alias("delta")).where("delta <> 0")
 
 
 def daily_counts(changes: DataFrame) -> DataFrame:
@@ -131,13 +94,20 @@ def daily_counts(changes: DataFrame) -> DataFrame:
 def run_daily_doses(doses: DataFrame, municipalities: DataFrame, schedule: DataFrame, out_root: str,
                     checkpoint: str) -> None:
     """Consume all available rows; store changes per batch and the updated counts of touched cells."""
-    lookups = cleaning.CleaningLookups.rowwise(municipalities, schedule)
     changes_path = f"{out_root}/changes"
     updates_path = f"{out_root}/updates"
+    versions_path = f"{out_root}/versions"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+        lookups = cleaning.CleaningLookups.build(batch, municipalities, schedule)
+        cleaned = trusted_store.clean_batch(batch, lookups).select("record_id", "version", F.col("reject_reason").isNull().alias("accepted"), *CELL)
+        own_path = f"{versions_path}/batch_id={batch_id}"
+        cleaned.write.mode("overwrite").option("compression", trusted_store.CODEC).parquet(own_path)
+        seen = spark.read.schema(cleaned.withColumn("batch_id", F.lit(0).cast("long")).schema).parquet(versions_path)
+        latest = seen.where(F.col("batch_id") == batch_id)
+        changes = count_changes(latest, seen.where(F.col("batch_id") < batch_id) if batch_id else None)
+        (changes.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(changes_path))
         stored = spark.read.parquet(changes_path)
         touched = stored.where(F.col("batch_id") == batch_id).select(
@@ -147,7 +117,7 @@ def run_daily_doses(doses: DataFrame, municipalities: DataFrame, schedule: DataF
         (totals.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(updates_path))
 
-    _run(count_changes(doses, lookups).writeStream.foreachBatch(each_batch), checkpoint)
+    _run(doses.writeStream.foreachBatch(each_batch), checkpoint)
 
 
 # --- weekly windows -------------------------------------------------------------------------
