@@ -25,8 +25,6 @@ def refresh_fact(batch: DataFrame, municipalities: DataFrame, schedule: DataFram
     """
     spark = batch.sparkSession
     stage = scratch_dir(spark, "refresh")
-    batch.write.parquet(f"{stage}/batch")
-    batch = spark.read.parquet(f"{stage}/batch")
     trusted_store.merge_batch(spark, batch, root)
     banded = coverage.banded_doses(trusted_store.read_trusted(spark, root, like=batch), dimensions.age_band_lookup(age_population))
     population = dimensions.population_by_band(age_population, municipalities)
@@ -34,7 +32,8 @@ def refresh_fact(batch: DataFrame, municipalities: DataFrame, schedule: DataFram
     fact = spark.read.parquet(f"{stage}/fact")
     stored = read_zone(spark, root, *FACT).select(*fact.columns) if path_exists(spark, zone_path(root, *FACT)) else fact.limit(0)
 
-    old, new = (df.select(*coverage.CELL_KEY, F.struct(*fact.columns).alias(name)) for df, name in ((stored, "old"), (fact, "new")))
+    figures = [c for c in fact.columns if c not in coverage.CELL_KEY]
+    old, new = (df.select(*coverage.CELL_KEY, F.struct(*figures).alias(name)) for df, name in ((stored, "old"), (fact, "new")))
     old.join(new, coverage.CELL_KEY, "full_outer").where(~F.col("old").eqNullSafe(F.col("new"))).write.parquet(f"{stage}/changes")
     changes = spark.read.parquet(f"{stage}/changes")
     years = [r.ano for r in changes.select("ano").distinct().collect()]
